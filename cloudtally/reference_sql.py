@@ -29,6 +29,6 @@ def all_sql() -> dict[str, str]:
         except ModuleNotFoundError:
             continue
         for attr, value in vars(module).items():
-            if attr.isupper() and isinstance(value, str):
+            if attr.isupper() and not attr.startswith("_") and isinstance(value, str):
                 out[attr.lower()] = value
     return out

@@ -84,17 +84,29 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 @contextlib.contextmanager
-def static_overwrite_mode(spark: SparkSession):
-    """Run inside static partition overwrite mode, restoring the previous mode afterwards."""
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run inside ``static`` or ``dynamic`` partition overwrite mode, restoring the previous mode afterwards."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "static")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
         spark.conf.set(key, previous)
 
 
+def static_overwrite_mode(spark: SparkSession):
+    return overwrite_mode(spark, "static")
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace exactly the full partitions present in ``rows`` (dynamic overwrite); other partitions stay."""
+    cols = table_columns(spark, table)
+    parts = _partition_columns(spark, table)
+    with overwrite_mode(spark, "dynamic"):
+        rows.select(*cols).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
+
+
 def overwrite_period(spark: SparkSession, table: str, period: dict, rows: DataFrame) -> None:
     """Replace every row of one period (a prefix of the partition columns) by ``rows``.
 
