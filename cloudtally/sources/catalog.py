@@ -13,6 +13,7 @@ import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloudtally import schemas, session
@@ -130,5 +131,20 @@ def overwrite_period(spark: SparkSession, table: str, period: dict, rows: DataFr
         spark.catalog.dropTempView(view)
 
 
+def partitions(spark: SparkSession, table: str) -> DataFrame:
+    """The table's partitions as typed columns, read from the catalog without opening any data file."""
+    parts = _partition_columns(spark, table)
+    types = {f.name: f.dataType for f in spark.table(table).schema.fields}
+    spec = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
+    cols = []
+    for p in parts:
+        raw = F.element_at(spec, F.lit(p))
+        value = F.when(raw == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).when(
+            raw.contains("%"), F.url_decode(raw)
+        ).otherwise(raw)
+        cols.append(value.cast(types[p]).alias(p))
+    return spark.sql(f"SHOW PARTITIONS {table}").select(*cols)
+
+
 def empty_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], spark.table(table).schema)
