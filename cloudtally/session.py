@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its parent folders)."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging output), through the cluster's file system."""
     fs, hpath = _fs(spark, path)
@@ -78,4 +84,4 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "delete_path", "unique_name", "DEFAULT_CONF"]
+__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "touch", "delete_path", "unique_name", "DEFAULT_CONF"]
