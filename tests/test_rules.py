@@ -223,6 +223,6 @@ def test_labels_are_built_in_expressions(spark):
     df = _scenario_rows(spark).select(
         coverage.coverage_curated(), labels.instance_family(), amortization.amortized_cost(), tags.vpc()
     )
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
