@@ -276,6 +276,14 @@ def approx_distinct_resources(spark, data_dir):
     return quality.approx_distinct_resources(_items(spark, data_dir))
 
 
+def restated_line_items(spark, data_dir):
+    return quality.restated_line_items(_items(spark, data_dir))
+
+
+def commitment_coverage_rate(spark, data_dir):
+    return reports.commitment_coverage(_items(spark, data_dir), YEAR, TENANTS)
+
+
 # ---------------------------------------------------------------- tables
 
 

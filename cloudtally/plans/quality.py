@@ -72,3 +72,28 @@ def approx_distinct_resources(items: DataFrame) -> DataFrame:
     return estimate.join(exact, on=keys, how="left").select(
         *keys, F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("resource_count")
     )
+
+
+def restated_line_items(items: DataFrame) -> DataFrame:
+    """Per tenant and billing month: ids delivered more than once, ids restated, and what restatement changed.
+
+    A restated id arrives again with a different billed cost and a later
+    ``ingested_at``; a plain repeated delivery copies the row. Reports that
+    count every row include both, so this shows how much of a month's cost
+    comes from re-deliveries. Ids are grouped first (one small group per id),
+    then summed per tenant and month, so no group holds a tenant's rows.
+    """
+    per_id = items.groupBy("modelid", "yearmonth", "identity_lineitemid").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(F.col("lineitem_unblendedcost")).alias("costs"),
+        F.max_by("lineitem_unblendedcost", "ingested_at").alias("latest_cost"),
+        F.min_by("lineitem_unblendedcost", "ingested_at").alias("first_cost"),
+    )
+    repeated = per_id.where(F.col("copies") > 1)
+    restated = F.col("costs") > 1
+    return repeated.groupBy("modelid", "yearmonth").agg(
+        F.count(F.lit(1)).alias("repeated_ids"),
+        F.sum(F.col("copies") - 1).alias("extra_rows"),
+        F.count(F.when(restated, 1)).alias("restated_ids"),
+        F.sum(F.when(restated, F.col("latest_cost") - F.col("first_cost"))).alias("restated_cost_change"),
+    )

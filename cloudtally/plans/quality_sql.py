@@ -28,3 +28,16 @@ SELECT modelid, yearmonth, CAST(COUNT(DISTINCT lineitem_resourceid) AS DOUBLE) A
 FROM cur_line_items WHERE lineitem_resourceid IS NOT NULL AND lineitem_resourceid <> ''
 GROUP BY 1, 2
 """
+
+RESTATED_LINE_ITEMS = """
+WITH per_id AS (
+  SELECT modelid, yearmonth, identity_lineitemid, COUNT(*) AS copies,
+    COUNT(DISTINCT lineitem_unblendedcost) AS costs,
+    arg_max(lineitem_unblendedcost, ingested_at) AS latest_cost,
+    arg_min(lineitem_unblendedcost, ingested_at) AS first_cost
+  FROM cur_line_items GROUP BY 1, 2, 3)
+SELECT modelid, yearmonth, COUNT(*) AS repeated_ids, SUM(copies - 1) AS extra_rows,
+  COUNT(*) FILTER (WHERE costs > 1) AS restated_ids,
+  SUM(latest_cost - first_cost) FILTER (WHERE costs > 1) AS restated_cost_change
+FROM per_id WHERE copies > 1 GROUP BY 1, 2
+"""

@@ -266,3 +266,40 @@ def monthly_discounts(summary: DataFrame, months: str, tenants: str, programme:
         "discount",
     )
     return out.orderBy(F.col("yearmonth").asc_nulls_last())
+
+
+# ---------------------------------------------------------------- coverage rate
+
+# Charge types of compute usage hours (fees, taxes and negations are not usage).
+USAGE_CHARGES = ("Usage", "DiscountedUsage", "SavingsPlanCoveredUsage")
+
+
+def commitment_coverage(items: DataFrame, year_prefix: str, tenants) -> DataFrame:
+    """Share of compute usage, at public on-demand prices, covered by reservations and savings plans.
+
+    Per tenant and billing month of a year: the on-demand-equivalent cost of
+    usage covered by a reservation (``DiscountedUsage``), by a savings plan
+    (``SavingsPlanCoveredUsage``), run as Spot, and run on demand, plus the
+    covered share. A month without priced usage has a NULL rate.
+    """
+    rows = compute_rows_of_year(items, year_prefix, tenants).where(F.col("lineitem_lineitemtype").isin(*USAGE_CHARGES))
+    charge, usage = F.col("lineitem_lineitemtype"), F.col("lineitem_usagetype")
+    price = F.col("pricing_publicondemandcost")
+    bucket = (
+        F.when(charge == "DiscountedUsage", "reserved")
+        .when(charge == "SavingsPlanCoveredUsage", "savings_plan")
+        .when(usage.contains("SpotUsage"), "spot")
+        .otherwise("on_demand")
+    )
+    keyed = rows.select("modelid", "yearmonth", bucket.alias("bucket"), price.alias("price"))
+    out = keyed.groupBy("modelid", "yearmonth").agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("bucket") == b, F.col("price"))), F.lit(0.0)).alias(f"{b}_cost")
+            for b in ("reserved", "savings_plan", "spot", "on_demand")
+        ]
+    )
+    total = F.col("reserved_cost") + F.col("savings_plan_cost") + F.col("spot_cost") + F.col("on_demand_cost")
+    covered = F.col("reserved_cost") + F.col("savings_plan_cost")
+    return out.withColumn("coverage_rate", F.when(total != 0, covered / total)).orderBy(
+        *_nulls_last("modelid", "yearmonth")
+    )

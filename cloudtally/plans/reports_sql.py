@@ -124,3 +124,23 @@ WHERE yearmonth IN ('202501', '202502', '202503') AND modelid IN ('mh0000000001'
   AND cost_allocation = 'Customer' AND discount_applied = 'PARTNER'
 GROUP BY 1, 2, 3, 4 ORDER BY yearmonth
 """
+
+COMMITMENT_COVERAGE_RATE = f"""
+WITH b AS (
+  SELECT modelid, yearmonth, pricing_publicondemandcost AS price,
+    CASE WHEN lineitem_lineitemtype = 'DiscountedUsage' THEN 'reserved'
+         WHEN lineitem_lineitemtype = 'SavingsPlanCoveredUsage' THEN 'savings_plan'
+         WHEN contains(lineitem_usagetype, 'SpotUsage') THEN 'spot' ELSE 'on_demand' END AS bucket
+  FROM cur_line_items
+  WHERE {_COMPUTE_YEAR} AND lineitem_lineitemtype IN ('Usage', 'DiscountedUsage', 'SavingsPlanCoveredUsage')),
+s AS (
+  SELECT modelid, yearmonth,
+    coalesce(SUM(price) FILTER (WHERE bucket = 'reserved'), 0.0) AS reserved_cost,
+    coalesce(SUM(price) FILTER (WHERE bucket = 'savings_plan'), 0.0) AS savings_plan_cost,
+    coalesce(SUM(price) FILTER (WHERE bucket = 'spot'), 0.0) AS spot_cost,
+    coalesce(SUM(price) FILTER (WHERE bucket = 'on_demand'), 0.0) AS on_demand_cost
+  FROM b GROUP BY 1, 2)
+SELECT *, CASE WHEN reserved_cost + savings_plan_cost + spot_cost + on_demand_cost <> 0
+  THEN (reserved_cost + savings_plan_cost) / (reserved_cost + savings_plan_cost + spot_cost + on_demand_cost) END AS coverage_rate
+FROM s ORDER BY modelid, yearmonth
+"""

@@ -68,3 +68,22 @@ def kv_enrolled_ids(items: DataFrame) -> DataFrame:
 def peek(items: DataFrame) -> DataFrame:
     """One raw item of the export, to check that it can be read."""
     return items.select("export_seq", "item").limit(1)
+
+
+def read_relational(spark, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """The relational registry over JDBC (``model_id``, ``is_enrolled``); the database's driver must be on the classpath."""
+    return spark.read.jdbc(url, table, properties=properties or {}).select("model_id", "is_enrolled")
+
+
+def read_kv_export(spark, path: str) -> DataFrame:
+    """A key-value export in JSON lines, one ``{"Item": {...}}`` object per line, as ``export_seq``, ``item``.
+
+    Attributes keep their type tags; a missing attribute reads as NULL. The
+    sequence number follows the export's file and line order.
+    """
+    from pyspark.sql.types import StructField, StructType
+
+    from cloudtally.schemas import REGISTRY_ITEM
+
+    raw = spark.read.schema(StructType([StructField("Item", REGISTRY_ITEM)])).json(path)
+    return raw.select(F.monotonically_increasing_id().alias("export_seq"), F.col("Item").alias("item"))
