@@ -131,8 +131,12 @@ def overwrite_period(spark: SparkSession, table: str, period: dict, rows: DataFr
         spark.catalog.dropTempView(view)
 
 
-def partitions(spark: SparkSession, table: str) -> DataFrame:
-    """The table's partitions as typed columns, read from the catalog without opening any data file."""
+def partitions(spark: SparkSession, table: str, months: list[str] | None = None) -> DataFrame:
+    """The table's partitions as typed columns, read from the catalog without opening any data file.
+
+    ``months`` limits the listing to those ``yearmonth`` prefixes, so its size
+    follows the window, not the table.
+    """
     parts = _partition_columns(spark, table)
     types = {f.name: f.dataType for f in spark.table(table).schema.fields}
     spec = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
@@ -143,7 +147,16 @@ def partitions(spark: SparkSession, table: str) -> DataFrame:
             raw.contains("%"), F.url_decode(raw)
         ).otherwise(raw)
         cols.append(value.cast(types[p]).alias(p))
-    return spark.sql(f"SHOW PARTITIONS {table}").select(*cols)
+    if months is None:
+        listings = [spark.sql(f"SHOW PARTITIONS {table}")]
+    else:
+        listings = [spark.sql(f"SHOW PARTITIONS {table} PARTITION (yearmonth = {_quote(m)})") for m in months]
+    if not listings:
+        return spark.createDataFrame([], spark.table(table).select(*parts).schema)
+    listing = listings[0]
+    for more in listings[1:]:
+        listing = listing.unionByName(more)
+    return listing.select(*cols)
 
 
 def empty_rows(spark: SparkSession, table: str) -> DataFrame:

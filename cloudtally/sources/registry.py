@@ -9,7 +9,7 @@ be missing. The listing functions keep duplicates, as the loads receive them;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,33 +36,34 @@ def _kv_text_id() -> F.Column:
 
 
 def _with_count(ids: DataFrame) -> DataFrame:
-    """Attach the number of rows to every row with an un-partitioned window count.
+    """Attach the number of rows to every row.
 
-    The id list is at most the registry's size; a window over the whole frame
-    keeps it one job without a driver round trip.
+    The count is a distributed aggregate returned as one number, so no task
+    ever holds the whole id list.
     """
-    return ids.withColumn("id_count", F.count(F.lit(1)).over(Window.partitionBy()))
+    return ids.withColumn("id_count", F.lit(ids.count()).cast("bigint"))
+
+
+def _kv_text_ids(items: DataFrame, enrolled_only: bool) -> DataFrame:
+    cond = _kv_text_id().isNotNull() & (_kv_text_id() != "")
+    if enrolled_only:
+        cond = cond & F.coalesce(F.col("item.is_enrolled.BOOL"), F.lit(False))
+    return items.where(cond).select(_kv_text_id().alias("model_id"))
 
 
 def kv_all_tenants(items: DataFrame) -> DataFrame:
     """Every text id of the key-value export (missing, empty and numeric ids dropped), with their count."""
-    ids = items.where(_kv_text_id().isNotNull() & (_kv_text_id() != "")).select(_kv_text_id().alias("model_id"))
-    return _with_count(ids)
+    return _with_count(_kv_text_ids(items, enrolled_only=False))
 
 
 def kv_enrolled_tenants(items: DataFrame) -> DataFrame:
     """Text ids of the key-value export whose flag is true, with their count."""
-    ids = items.where(
-        F.coalesce(F.col("item.is_enrolled.BOOL"), F.lit(False))
-        & _kv_text_id().isNotNull()
-        & (_kv_text_id() != "")
-    ).select(_kv_text_id().alias("model_id"))
-    return _with_count(ids)
+    return _with_count(_kv_text_ids(items, enrolled_only=True))
 
 
 def kv_enrolled_ids(items: DataFrame) -> DataFrame:
     """Distinct enrolled text ids of the key-value export, as column ``modelid``."""
-    return kv_enrolled_tenants(items).select(F.col("model_id").alias("modelid")).distinct()
+    return _kv_text_ids(items, enrolled_only=True).select(F.col("model_id").alias("modelid")).distinct()
 
 
 def peek(items: DataFrame) -> DataFrame:
