@@ -46,3 +46,22 @@ def daily_scope(items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def monthly_scope(items: DataFrame, months: list[str]) -> DataFrame:
     """Rows billed in one of the listed months, late-billed rows included."""
     return items.where(F.col("yearmonth").isin(list(months)))
+
+
+def backfill_scope(items: DataFrame, tenants, first: dt.date, last: dt.date, grain: str = "day") -> DataFrame:
+    """Rows a backfill of a window covers: every period of the window for every tenant in scope.
+
+    At day grain the billing month must equal the usage month (daily tables
+    leave late-billed rows out); at month grain the window's billing months are
+    taken whole. One range filter and one semi-join replace a statement per
+    period and tenant batch.
+    """
+    from cloudtally.operators import tenants as tenant_scope
+
+    if grain == "day":
+        rows = daily_scope(items, first, last)
+    elif grain == "month":
+        rows = monthly_scope(items, months_between(first, last))
+    else:
+        raise ValueError(f"grain must be 'day' or 'month', got {grain!r}")
+    return tenant_scope.restrict(rows, tenants)

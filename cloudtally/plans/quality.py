@@ -57,9 +57,14 @@ def approx_distinct_resources(items: DataFrame) -> DataFrame:
     exactly over their own rows (a bounded number of distinct ids per group),
     which makes small counts exact while large ones keep the sketch.
     """
-    rows = items.where(F.col("lineitem_resourceid").isNotNull() & (F.col("lineitem_resourceid") != "")).select(
-        "modelid", "yearmonth", "lineitem_resourceid"
-    )
+    # Tenant and month are never NULL in line items; saying so up front gives both branches the same
+    # scan, so the sketch aggregate is computed once and its shuffle reused.
+    rows = items.where(
+        F.col("lineitem_resourceid").isNotNull()
+        & (F.col("lineitem_resourceid") != "")
+        & F.col("modelid").isNotNull()
+        & F.col("yearmonth").isNotNull()
+    ).select("modelid", "yearmonth", "lineitem_resourceid")
     keys = ["modelid", "yearmonth"]
     estimate = rows.groupBy(*keys).agg(F.approx_count_distinct("lineitem_resourceid", SKETCH_RSD).alias("estimate"))
     small = estimate.where(F.col("estimate") <= EXACT_BELOW).select(*keys)

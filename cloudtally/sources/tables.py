@@ -55,3 +55,15 @@ def stored_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORED_MONTHLY_SUMMARY)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register every table of a data folder as a temporary view under its own name, for SQL users.
+
+    Parameters can then be bound safely: ``spark.sql("SELECT ... WHERE yearmonth = :m", args={"m": "202505"})``.
+    """
+    names = []
+    for name in SCHEMAS:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    return names
