@@ -298,11 +298,30 @@ def _new_table(spark: SparkSession, kind: str, seed: DataFrame | None = None) ->
 
 
 def create_rollup_tables(spark, data_dir):
-    """Declare the four rollup tables in the work folder; returns one row per table with its columns."""
-    locations = {k: session.scratch_path(spark, "tables", k) for k in ("daily_coverage", "cost_history", "monthly_summary", "monthly_compute")}
+    """Declare the four rollup tables in the work folder and load the stored daily and monthly snapshots.
+
+    Returns one row per table: kind, name, location, partition columns and the
+    number of rows the table holds, counted by Spark over the table.
+    """
+    kinds = ("daily_coverage", "cost_history", "monthly_summary", "monthly_compute")
+    locations = {k: session.scratch_path(spark, "tables", k) for k in kinds}
     names = catalog.create_rollup_tables(spark, locations, prefix=session.unique_name("rollup") + "_")
-    rows = [(kind, name, locations[kind], ",".join(spark.table(name).columns)) for kind, name in names.items()]
-    return spark.createDataFrame(rows, "kind string, table_name string, location string, columns string")
+    catalog.append(spark, tables.stored_daily_coverage(spark, data_dir), names["daily_coverage"])
+    catalog.append(spark, tables.stored_monthly_summary(spark, data_dir), names["monthly_summary"])
+    summaries = [
+        spark.table(names[k]).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(k).alias("kind"),
+            F.lit(names[k]).alias("table_name"),
+            F.lit(locations[k]).alias("location"),
+            F.lit(",".join(catalog.TABLE_KINDS[k][1])).alias("partition_columns"),
+            "row_count",
+        )
+        for k in kinds
+    ]
+    out = summaries[0]
+    for more in summaries[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def build_dashboard_dataset(spark, data_dir):

@@ -84,4 +84,11 @@ def test_create_rollup_tables_declares_four_partitioned_tables(spark):
         schema, parts = catalog.TABLE_KINDS[kind]
         assert spark.table(row.table_name).schema == schema
         declared = [c.name for c in spark.catalog.listColumns(row.table_name) if c.isPartition]
-        assert declared == parts
+        assert declared == parts and row.partition_columns == ",".join(parts)
+    stored = {
+        "daily_coverage": pq.read_metadata(os.path.join(data_dir("sf0.001"), "stored_daily_coverage.parquet")).num_rows,
+        "monthly_summary": pq.read_metadata(os.path.join(data_dir("sf0.001"), "stored_monthly_summary.parquet")).num_rows,
+        "cost_history": 0,
+        "monthly_compute": 0,
+    }
+    assert {k: r.row_count for k, r in rows.items()} == stored
