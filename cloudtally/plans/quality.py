@@ -49,7 +49,7 @@ SKETCH_RSD = 0.01
 EXACT_BELOW = 1000
 
 
-def approx_distinct_resources(items: DataFrame) -> DataFrame:
+def approx_distinct_resources(items: DataFrame, exact_below: int = EXACT_BELOW, rsd: float = SKETCH_RSD) -> DataFrame:
     """Distinct resource ids per tenant and billing month, estimated with a HyperLogLog++ sketch.
 
     Sketches merge before the shuffle, so the cost does not grow with the
@@ -66,8 +66,8 @@ def approx_distinct_resources(items: DataFrame) -> DataFrame:
         & F.col("yearmonth").isNotNull()
     ).select("modelid", "yearmonth", "lineitem_resourceid")
     keys = ["modelid", "yearmonth"]
-    estimate = rows.groupBy(*keys).agg(F.approx_count_distinct("lineitem_resourceid", SKETCH_RSD).alias("estimate"))
-    small = estimate.where(F.col("estimate") <= EXACT_BELOW).select(*keys)
+    estimate = rows.groupBy(*keys).agg(F.approx_count_distinct("lineitem_resourceid", rsd).alias("estimate"))
+    small = estimate.where(F.col("estimate") <= exact_below).select(*keys)
     exact = (
         rows.join(small, on=keys, how="left_semi")
         .distinct()

@@ -1,0 +1,31 @@
+"""Accuracy of the distinct-resource sketch on its own (no exact recount), against exact counts."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from cloudtally.plans.quality import approx_distinct_resources
+from cloudtally.sources import tables
+from tests.conftest import data_dir
+
+
+def test_sketch_within_five_percent_on_line_items(spark):
+    items = tables.line_items(spark, data_dir("sf0.1"))
+    sketch = approx_distinct_resources(items, exact_below=-1)
+    exact = approx_distinct_resources(items, exact_below=10**12)
+    joined = sketch.join(exact.withColumnRenamed("resource_count", "exact"), ["modelid", "yearmonth"])
+    rows = joined.collect()
+    assert len(rows) == exact.count() > 0
+    for r in rows:
+        assert abs(r.resource_count - r.exact) <= 0.05 * r.exact, r
+
+
+def test_sketch_within_five_percent_on_a_large_group(spark):
+    # Generated ids: one tenant-month with 250,000 distinct resources, each seen three times.
+    ids = spark.range(750_000).select(
+        F.lit("t1").alias("modelid"),
+        F.lit("202505").alias("yearmonth"),
+        F.concat(F.lit("i-"), (F.col("id") % 250_000).cast("string")).alias("lineitem_resourceid"),
+    )
+    (estimate,) = approx_distinct_resources(ids).collect()
+    assert abs(estimate.resource_count - 250_000) <= 0.05 * 250_000
