@@ -303,3 +303,32 @@ def commitment_coverage(items: DataFrame, year_prefix: str, tenants) -> DataFram
     return out.withColumn("coverage_rate", F.when(total != 0, covered / total)).orderBy(
         *_nulls_last("modelid", "yearmonth")
     )
+
+
+def daily_discounts_from_rollup(
+    daily_wide: DataFrame,
+    start: str,
+    end: str | None,
+    tenants,
+    product: str | None,
+    today: dt.date,
+) -> DataFrame:
+    """``daily_discounts`` over the resource-level daily rollup table instead of raw line items.
+
+    The rollup is partitioned by month, day and tenant, so the range and
+    tenant filters prune whole partitions and the sums read pre-aggregated
+    rows. It holds enrolled tenants only, billed in their usage month.
+    """
+    first, last = dt.date.fromisoformat(start), resolve_end_date(end, today)
+    rows = daily_wide.where(
+        F.col("lineitem_usagedate").between(F.lit(first), F.lit(last))
+        & F.col("yearmonth").isin(periods.months_between(first, last))
+        & P.is_customer_cost()
+    )
+    rows = tenant_scope.restrict(P.where_all(rows, P.for_product(product)), tenants)
+    out = rows.groupBy("modelid", F.col("lineitem_usagedate").alias("date"), "lineitem_productcode").agg(
+        rounded_sum("sum_list_price").alias("list_price"),
+        rounded_sum("sum_effective_cost").alias("effective_cost"),
+        rounded_sum("sum_savings").alias("discount"),
+    )
+    return out.orderBy(F.col("date").asc_nulls_last())
