@@ -493,11 +493,20 @@ def purge_monthly_partitions(spark, data_dir):
 # ---------------------------------------------------------------- streaming
 
 
+def _stream_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the line-item files: the table's own folder, or its single file in ``data_dir``."""
+    path = tables.table_path(data_dir, tables.LINE_ITEMS)
+    if session.is_dir(spark, path):
+        return path, "*.parquet"
+    return data_dir, f"{tables.LINE_ITEMS}*.parquet"
+
+
 def stream_daily_tenant_spend(spark, data_dir):
     """Stream the line-item files of the folder into running daily spend per tenant."""
-    return spend.run_to_completion(spark, data_dir, f"{tables.LINE_ITEMS}*.parquet")
+    return spend.run_to_completion(spark, *_stream_source(spark, data_dir))
 
 
 def stream_daily_coverage_upsert(spark, data_dir):
     """Stream the line-item files of the folder into a daily coverage table kept equal to the rollup."""
-    return coverage_upsert.run_to_completion(spark, data_dir, _enrolled(spark, data_dir), f"{tables.LINE_ITEMS}*.parquet")
+    source, pattern = _stream_source(spark, data_dir)
+    return coverage_upsert.run_to_completion(spark, source, _enrolled(spark, data_dir), pattern)

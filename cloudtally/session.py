@@ -68,6 +68,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, hpath = _fs(spark, path)
@@ -84,4 +89,4 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "touch", "delete_path", "unique_name", "DEFAULT_CONF"]
+__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "is_dir", "touch", "delete_path", "unique_name", "DEFAULT_CONF"]

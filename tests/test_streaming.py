@@ -106,3 +106,15 @@ def test_coverage_upsert_equals_batch_rollup(spark):
     assert_same_rows([tuple(r) for r in spark.table(name).collect()], [tuple(r) for r in expected.collect()], "coverage")
     keys = coverage_upsert.KEYS
     assert spark.table(name).groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+
+
+def test_stream_job_reads_a_table_folder(spark):
+    """The job accepts a data folder whose line-item table is a folder of part files."""
+    from cloudtally import jobs
+
+    folder = session.scratch_path(spark, "test-folder-table", "data")
+    everything = line_items(spark, [r for b in BATCHES for r in b])
+    everything.repartition(3).write.parquet(f"{folder}/cur_line_items.parquet")
+    got = [tuple(r) for r in jobs.stream_daily_tenant_spend(spark, folder).collect()]
+    expected = [tuple(r) for r in spend.partial_spend(everything).select("modelid", "usage_day", *spend.SUMS).collect()]
+    assert_same_rows(got, expected, "folder table")
