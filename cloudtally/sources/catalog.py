@@ -143,9 +143,9 @@ def partitions(spark: SparkSession, table: str, months: list[str] | None = None)
     cols = []
     for p in parts:
         raw = F.element_at(spec, F.lit(p))
-        value = F.when(raw == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).when(
-            raw.contains("%"), F.url_decode(raw)
-        ).otherwise(raw)
+        # Partition folders escape special characters as %XX; decode only those ('+' stays '+').
+        decoded = F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
+        value = F.when(raw == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).when(raw.contains("%"), decoded).otherwise(raw)
         cols.append(value.cast(types[p]).alias(p))
     if months is None:
         listings = [spark.sql(f"SHOW PARTITIONS {table}")]

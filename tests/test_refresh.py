@@ -166,3 +166,16 @@ def test_refresh_clears_months_of_unenrolled_tenants(spark):
     refresh.refresh_months(spark, table, lambda m: rollups.monthly_summary(items, _enrolled(spark), m),
                            "202506", "202506", TODAY)
     assert {r.modelid for r in spark.table(table).collect()} == {"t1", "t2"}
+
+
+def test_partition_listing_decodes_escaped_values(spark):
+    # Made-up tenant ids with characters that partition folders escape.
+    odd_ids = ["a/b", "c=d", "e%f", "g+h", "i j"]
+    base = {c: None for c in schemas.DAILY_COVERAGE.fieldNames()}
+    names = schemas.DAILY_COVERAGE.fieldNames()
+    rows = [{**base, "yearmonth": "202506", "lineitem_usagedate": dt.date(2025, 6, 1), "modelid": t} for t in odd_ids]
+    df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schemas.DAILY_COVERAGE)
+    table = _table(spark, "daily_coverage", df)
+    listed = sorted(r.modelid for r in catalog.partitions(spark, table, ["202506"]).collect())
+    assert listed == sorted(odd_ids)
+    assert sorted(r.modelid for r in spark.table(table).collect()) == sorted(odd_ids)
