@@ -90,12 +90,13 @@ def restated_line_items(items: DataFrame) -> DataFrame:
     """
     per_id = items.groupBy("modelid", "yearmonth", "identity_lineitemid").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.col("lineitem_unblendedcost")).alias("costs"),
+        # Two or more distinct costs, without a distinct aggregate: the extremes differ.
+        (F.min("lineitem_unblendedcost") != F.max("lineitem_unblendedcost")).alias("restated"),
         F.max_by("lineitem_unblendedcost", "ingested_at").alias("latest_cost"),
         F.min_by("lineitem_unblendedcost", "ingested_at").alias("first_cost"),
     )
     repeated = per_id.where(F.col("copies") > 1)
-    restated = F.col("costs") > 1
+    restated = F.coalesce(F.col("restated"), F.lit(False))
     return repeated.groupBy("modelid", "yearmonth").agg(
         F.count(F.lit(1)).alias("repeated_ids"),
         F.sum(F.col("copies") - 1).alias("extra_rows"),
