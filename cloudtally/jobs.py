@@ -316,7 +316,7 @@ def late_billed_line_items(spark, data_dir):
 
 def reconcile_daily_coverage(spark, data_dir):
     """Tenant-days of May 2025 where the stored daily coverage and a fresh rebuild disagree."""
-    rebuilt = rollups.daily_coverage(_items(spark, data_dir), _enrolled(spark, data_dir), RECONCILE_START, RECONCILE_END)
+    rebuilt = rollups.daily_coverage_rows(_items(spark, data_dir), _enrolled(spark, data_dir), RECONCILE_START, RECONCILE_END)
     stored = tables.stored_daily_coverage(spark, data_dir)
     return quality.reconcile_daily(stored, rebuilt, RECONCILE_START, RECONCILE_END)
 

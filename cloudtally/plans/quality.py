@@ -25,8 +25,10 @@ def late_billed(items: DataFrame) -> DataFrame:
 def reconcile_daily(stored: DataFrame, rebuilt: DataFrame, start: dt.date, end: dt.date, tolerance: float = 1e-6) -> DataFrame:
     """Tenant-days of a range where a stored rollup and a fresh rebuild disagree.
 
-    Both sides are first reduced to one total per tenant and day, so the
-    full outer join only sees small, unique keys on each side.
+    ``rebuilt`` may be the rebuilt rollup or, cheaper, the rows it would sum:
+    a tenant-day total is the same either way. Both sides are first reduced to
+    one total per tenant and day, so the full outer join only sees small,
+    unique keys on each side.
     """
 
     def totals(df: DataFrame, name: str) -> DataFrame:
