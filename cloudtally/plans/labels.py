@@ -7,7 +7,6 @@ kept, identified by ``identity_lineitemid``, ``yearmonth`` and ``modelid``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cloudtally.functions import amortization, calendar, coverage, labels
 

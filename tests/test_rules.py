@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cloudtally.functions import amortization, calendar, coverage, labels, tags
 from tests.builders import line_items
@@ -225,4 +224,3 @@ def test_labels_are_built_in_expressions(spark):
     )
     plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
