@@ -13,6 +13,7 @@ import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -147,10 +148,17 @@ def partitions(spark: SparkSession, table: str, months: list[str] | None = None)
         decoded = F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
         value = F.when(raw == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).when(raw.contains("%"), decoded).otherwise(raw)
         cols.append(value.cast(types[p]).alias(p))
-    if months is None:
-        listings = [spark.sql(f"SHOW PARTITIONS {table}")]
-    else:
-        listings = [spark.sql(f"SHOW PARTITIONS {table} PARTITION (yearmonth = {_quote(m)})") for m in months]
+    try:
+        if months is None:
+            listings = [spark.sql(f"SHOW PARTITIONS {table}")]
+        else:
+            listings = [spark.sql(f"SHOW PARTITIONS {table} PARTITION (yearmonth = {_quote(m)})") for m in months]
+    except AnalysisException:
+        # The session does not keep this table's partitions in the catalog: list them from the files.
+        scan = spark.table(table)
+        if months is not None:
+            scan = scan.where(F.col("yearmonth").isin(list(months)))
+        return scan.select(*parts).distinct()
     if not listings:
         return spark.createDataFrame([], spark.table(table).select(*parts).schema)
     listing = listings[0]

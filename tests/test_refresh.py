@@ -179,3 +179,28 @@ def test_partition_listing_decodes_escaped_values(spark):
     listed = sorted(r.modelid for r in catalog.partitions(spark, table, ["202506"]).collect())
     assert listed == sorted(odd_ids)
     assert sorted(r.modelid for r in spark.table(table).collect()) == sorted(odd_ids)
+
+
+def test_partition_listing_without_catalog_tracking(spark):
+    """Tables whose partitions the catalog does not track are listed from their files."""
+    key = "spark.sql.hive.manageFilesourcePartitions"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        table = _table(spark, "daily_coverage", _seed(spark))
+        listed = sorted((r.yearmonth, r.lineitem_usagedate, r.modelid) for r in catalog.partitions(spark, table, ["202506"]).collect())
+        assert listed == [("202506", dt.date(2025, 6, 1), "t3"), ("202506", dt.date(2025, 6, 5), "t1"),
+                          ("202506", dt.date(2025, 6, 11), "t1")]
+    finally:
+        spark.conf.set(key, previous)
+
+
+def test_refresh_without_catalog_tracking(spark):
+    key = "spark.sql.hive.manageFilesourcePartitions"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        test_refresh_days_replaces_window_for_every_tenant(spark)
+        test_refresh_months_and_reversed_month_window(spark)
+    finally:
+        spark.conf.set(key, previous)
