@@ -331,6 +331,11 @@ def restated_line_items(spark, data_dir):
     return quality.restated_line_items(_items(spark, data_dir))
 
 
+def current_line_items(spark, data_dir):
+    """One row per line-item id: its latest delivery, so restated and repeated rows count once."""
+    return quality.current_line_items(_items(spark, data_dir))
+
+
 def commitment_coverage_rate(spark, data_dir):
     """Share of compute usage covered by reservations and savings plans, per tenant and month."""
     return reports.commitment_coverage(_items(spark, data_dir), YEAR, TENANTS)

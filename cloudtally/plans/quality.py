@@ -105,3 +105,22 @@ def restated_line_items(items: DataFrame) -> DataFrame:
         F.count(F.when(restated, 1)).alias("restated_ids"),
         F.sum(F.when(restated, F.col("latest_cost") - F.col("first_cost"))).alias("restated_cost_change"),
     )
+
+
+def current_line_items(items: DataFrame) -> DataFrame:
+    """The current state of each line item: one row per id, its latest delivery by ``ingested_at``.
+
+    Repeated deliveries are exact copies, and a restated row replaces its
+    id's earlier cost, so reports over this view count every charge once at
+    its latest cost. The latest row is picked with ``max`` over a struct in a
+    grouped aggregate rather than a window over each id: the aggregate is combined
+    per task before the shuffle, so an id delivered very many times costs one
+    row per task, not one task holding all of its copies.
+    """
+    columns = items.columns
+    # Largest (ingested_at, whole row): the latest delivery, and among deliveries of the same instant the
+    # greatest row, so the pick never depends on the order rows arrive in.
+    latest = items.groupBy("identity_lineitemid").agg(
+        F.max(F.struct(F.col("ingested_at").alias("_delivered"), *[F.col(c) for c in columns])).alias("row")
+    )
+    return latest.select(*[F.col("row").getField(c).alias(c) for c in columns])

@@ -41,3 +41,19 @@ SELECT modelid, yearmonth, COUNT(*) AS repeated_ids, SUM(copies - 1) AS extra_ro
   SUM(latest_cost - first_cost) FILTER (WHERE costs > 1) AS restated_cost_change
 FROM per_id WHERE copies > 1 GROUP BY 1, 2
 """
+
+
+def _current_line_items() -> str:
+    from cloudtally.schemas import LINE_ITEMS
+
+    names = LINE_ITEMS.fieldNames()
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in names)
+    return f"""
+SELECT {", ".join(names)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY identity_lineitemid ORDER BY ingested_at DESC NULLS LAST, {order}) AS pick
+  FROM cur_line_items)
+WHERE pick = 1
+"""
+
+
+CURRENT_LINE_ITEMS = _current_line_items()

@@ -55,3 +55,17 @@ def test_refreshing_stored_table_twice_changes_nothing(spark):
     first = [tuple(r) for r in spark.table(table).collect()]
     refresh.refresh_days(spark, table, build, today=jobs.TODAY)
     assert_same_rows([tuple(r) for r in spark.table(table).collect()], first, "refresh twice")
+
+
+def test_current_line_items_brute_force(spark):
+    from cloudtally.plans.quality import current_line_items
+    from tests.builders import line_items
+
+    # Made-up deliveries: one id delivered many times and restated, a tie at the latest delivery, a single row.
+    t0 = dt.datetime(2025, 5, 2)
+    rows = [{"identity_lineitemid": "hot", "ingested_at": t0, "lineitem_unblendedcost": 1.0} for _ in range(50)]
+    rows += [{"identity_lineitemid": "hot", "ingested_at": t0 + dt.timedelta(days=3), "lineitem_unblendedcost": 1.5}]
+    rows += [{"identity_lineitemid": "tie", "ingested_at": t0, "lineitem_unblendedcost": c} for c in (2.0, 3.0, None)]
+    rows += [{"identity_lineitemid": "one", "ingested_at": None, "lineitem_unblendedcost": 4.0}]
+    got = {r.identity_lineitemid: r.lineitem_unblendedcost for r in current_line_items(line_items(spark, rows)).collect()}
+    assert got == {"hot": 1.5, "tie": 3.0, "one": 4.0}
