@@ -336,6 +336,11 @@ def current_line_items(spark, data_dir):
     return quality.current_line_items(_items(spark, data_dir))
 
 
+def commitment_utilization(spark, data_dir):
+    """Used and unused cost and utilization of each reservation and savings plan, per tenant and month."""
+    return reports.commitment_utilization(_items(spark, data_dir), YEAR, TENANTS)
+
+
 def commitment_coverage_rate(spark, data_dir):
     """Share of compute usage covered by reservations and savings plans, per tenant and month."""
     return reports.commitment_coverage(_items(spark, data_dir), YEAR, TENANTS)

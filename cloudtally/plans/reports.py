@@ -332,3 +332,52 @@ def daily_discounts_from_rollup(
         rounded_sum("sum_savings").alias("discount"),
     )
     return out.orderBy(F.col("date").asc_nulls_last())
+
+
+# ---------------------------------------------------------------- utilization
+
+
+def commitment_utilization(items: DataFrame, year_prefix: str, tenants) -> DataFrame:
+    """How much of each reservation and savings plan was used, per tenant, billing month and commitment id.
+
+    Used cost is the effective cost of the usage a commitment covered
+    (``DiscountedUsage`` for reservations, ``SavingsPlanCoveredUsage`` for
+    savings plans). Unused cost is what the commitment's fee rows report as
+    not used: unused amortized upfront plus unused recurring fee on ``RIFee``
+    rows, total commitment minus used commitment on
+    ``SavingsPlanRecurringFee`` rows. Sums skip NULL amounts; utilization is
+    used / (used + unused), NULL when both are zero or missing. A row with
+    both ids counts for its savings plan, as in the purchase-option label.
+    """
+    charge = F.col("lineitem_lineitemtype")
+    sp, ri = P.has_savings_plan(), P.has_reservation()
+    kind = F.when(sp, "SavingsPlan").when(ri, "Reserved")
+    commitment = F.when(sp, F.col("savingsplan_savingsplanarn")).when(ri, F.col("reservation_reservationarn"))
+    used = (
+        F.when(sp & (charge == "SavingsPlanCoveredUsage"), F.col("savingsplan_savingsplaneffectivecost"))
+        .when(~sp & ri & (charge == "DiscountedUsage"), F.col("reservation_effectivecost"))
+    )
+    unused_ri = F.coalesce(F.col("reservation_unusedamortizedupfrontfeeforbillingperiod"), F.lit(0.0)) + F.coalesce(
+        F.col("reservation_unusedrecurringfee"), F.lit(0.0)
+    )
+    unused_sp = F.col("savingsplan_totalcommitmenttodate") - F.col("savingsplan_usedcommitment")
+    unused = F.when(sp & (charge == "SavingsPlanRecurringFee"), unused_sp).when(
+        ~sp & ri & (charge == "RIFee"), unused_ri
+    )
+    rows = tenant_scope.restrict(items.where(P.in_period(year_prefix) & (sp | ri)), tenants)
+    keyed = rows.select(
+        "modelid",
+        "yearmonth",
+        kind.alias("commitment_type"),
+        commitment.alias("commitment_id"),
+        used.alias("used"),
+        unused.alias("unused"),
+    )
+    out = keyed.groupBy("modelid", "yearmonth", "commitment_type", "commitment_id").agg(
+        F.coalesce(F.sum("used"), F.lit(0.0)).alias("used_cost"),
+        F.coalesce(F.sum("unused"), F.lit(0.0)).alias("unused_cost"),
+    )
+    total = F.col("used_cost") + F.col("unused_cost")
+    return out.withColumn("utilization", F.when(total != 0, F.col("used_cost") / total)).orderBy(
+        *_nulls_last("modelid", "yearmonth", "commitment_type", "commitment_id")
+    )

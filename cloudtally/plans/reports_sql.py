@@ -144,3 +144,24 @@ SELECT *, CASE WHEN reserved_cost + savings_plan_cost + spot_cost + on_demand_co
   THEN (reserved_cost + savings_plan_cost) / (reserved_cost + savings_plan_cost + spot_cost + on_demand_cost) END AS coverage_rate
 FROM s ORDER BY modelid, yearmonth
 """
+
+COMMITMENT_UTILIZATION = f"""
+WITH r AS (
+  SELECT modelid, yearmonth,
+    CASE WHEN {_HAS_SP} THEN 'SavingsPlan' ELSE 'Reserved' END AS commitment_type,
+    CASE WHEN {_HAS_SP} THEN savingsplan_savingsplanarn ELSE reservation_reservationarn END AS commitment_id,
+    CASE WHEN {_HAS_SP} AND lineitem_lineitemtype = 'SavingsPlanCoveredUsage' THEN savingsplan_savingsplaneffectivecost
+         WHEN NOT {_HAS_SP} AND lineitem_lineitemtype = 'DiscountedUsage' THEN reservation_effectivecost END AS used,
+    CASE WHEN {_HAS_SP} AND lineitem_lineitemtype = 'SavingsPlanRecurringFee'
+           THEN savingsplan_totalcommitmenttodate - savingsplan_usedcommitment
+         WHEN NOT {_HAS_SP} AND lineitem_lineitemtype = 'RIFee'
+           THEN coalesce(reservation_unusedamortizedupfrontfeeforbillingperiod, 0) + coalesce(reservation_unusedrecurringfee, 0)
+         END AS unused
+  FROM cur_line_items
+  WHERE yearmonth LIKE '2025%' AND modelid IN {_TENANTS} AND ({_HAS_SP} OR {_HAS_RI}))
+SELECT modelid, yearmonth, commitment_type, commitment_id,
+  coalesce(SUM(used), 0.0) AS used_cost, coalesce(SUM(unused), 0.0) AS unused_cost,
+  CASE WHEN coalesce(SUM(used), 0.0) + coalesce(SUM(unused), 0.0) <> 0
+    THEN coalesce(SUM(used), 0.0) / (coalesce(SUM(used), 0.0) + coalesce(SUM(unused), 0.0)) END AS utilization
+FROM r GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4
+"""
