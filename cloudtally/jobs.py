@@ -53,52 +53,52 @@ def _dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- labels
 
 
-def label_coverage_monthly(spark, data_dir):
+def label_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item with its five-way monthly coverage type (Spot, Reserved, SavingsPlan, OnDemand, Other)."""
     return labels.coverage_monthly(_items(spark, data_dir))
 
 
-def label_coverage_dashboard(spark, data_dir):
+def label_coverage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item with its eight-way dashboard coverage type; a commitment id wins over the charge type."""
     return labels.coverage_dashboard(_items(spark, data_dir))
 
 
-def label_coverage_curated(spark, data_dir):
+def label_coverage_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item with the curated coverage type stored in the daily table; default NA."""
     return labels.coverage_curated(_items(spark, data_dir))
 
 
-def label_coverage_spot_first(spark, data_dir):
+def label_coverage_spot_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item with the spot-first coverage type: Spot before commitments, default Other."""
     return labels.coverage_spot_first(_items(spark, data_dir))
 
 
-def label_purchase_option(spark, data_dir):
+def label_purchase_option(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item with its purchase option: SavingsPlan, Reserved, Spot or OnDemand."""
     return labels.purchase_option(_items(spark, data_dir))
 
 
-def label_os_group(spark, data_dir):
+def label_os_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item's operating system in five groups and in the six-group detailed variant."""
     return labels.os_groups(_items(spark, data_dir))
 
 
-def derive_instance_type_and_family(spark, data_dir):
+def derive_instance_type_and_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instance type and family cut from every usage type, plus the spot-aware instance type."""
     return labels.instance_type_and_family(_items(spark, data_dir))
 
 
-def label_service_and_offering(spark, data_dir):
+def label_service_and_offering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item's service name and reservation and savings-plan offering labels."""
     return labels.service_and_offering(_items(spark, data_dir))
 
 
-def amortize_line_items(spark, data_dir):
+def amortize_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item's amortized cost (its share of commitment cost) and upfront commitment fee."""
     return labels.amortize(_items(spark, data_dir))
 
 
-def usage_calendar_fields(spark, data_dir):
+def usage_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item's usage day, the Sunday ending its week, and its billing year and month."""
     return labels.calendar_fields(_items(spark, data_dir))
 
@@ -106,59 +106,59 @@ def usage_calendar_fields(spark, data_dir):
 # ---------------------------------------------------------------- reports
 
 
-def monthly_cost_by_coverage(spark, data_dir):
+def monthly_cost_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly compute cost per tenant by five-way coverage type, for exact instance operations."""
     return reports.monthly_by_coverage(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def monthly_cost_by_usage_type_and_family(spark, data_dir):
+def monthly_cost_by_usage_type_and_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly instance cost per tenant by usage type and the family cut from it."""
     return reports.monthly_by_usage_type_and_family(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def monthly_cost_by_instance_type(spark, data_dir):
+def monthly_cost_by_instance_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly instance cost per tenant by the instance type cut from the usage type."""
     return reports.monthly_by_instance_type(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def monthly_cost_by_os_group(spark, data_dir):
+def monthly_cost_by_os_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly instance cost per tenant by operating-system group."""
     return reports.monthly_by_os_group(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def daily_cost_by_coverage(spark, data_dir):
+def daily_cost_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily compute cost per tenant by dashboard coverage type."""
     return reports.daily_by_coverage(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def daily_cost_by_instance_type(spark, data_dir):
+def daily_cost_by_instance_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily compute cost per tenant by the product's instance type."""
     return reports.daily_by_instance_type(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def daily_cost_by_zone(spark, data_dir):
+def daily_cost_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily compute cost per tenant by availability zone."""
     return reports.daily_by_zone(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def daily_cost_by_tenancy(spark, data_dir):
+def daily_cost_by_tenancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily compute cost per tenant by tenancy (Shared, Dedicated, Host)."""
     return reports.daily_by_tenancy(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def amortization_report(spark, data_dir):
+def amortization_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amortized compute cost, true-up and upfront fees of one month, by account, day and purchase option."""
     return reports.amortization(_items(spark, data_dir), MONTH, TENANTS)
 
 
-def daily_discount_report(spark, data_dir):
+def daily_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily list price, effective cost and discount per tenant and product, exact to the cent."""
     return reports.daily_discounts(
         _items(spark, data_dir), DISCOUNT_START, DISCOUNT_END, TENANTS, DISCOUNT_PRODUCT, TODAY
     )
 
 
-def monthly_discount_report(spark, data_dir):
+def monthly_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly list price, effective cost and discount of one programme, from the stored monthly summary."""
     summary = tables.stored_monthly_summary(spark, data_dir)
     return reports.monthly_discounts(summary, DISCOUNT_MONTHS, DISCOUNT_TENANTS, PROGRAMME)
@@ -167,22 +167,22 @@ def monthly_discount_report(spark, data_dir):
 # ---------------------------------------------------------------- rollups
 
 
-def daily_coverage_rollup(spark, data_dir):
+def daily_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's daily coverage rollup for enrolled tenants (customer-borne compute cost)."""
     return rollups.daily_coverage(_items(spark, data_dir), _enrolled(spark, data_dir), DAY, DAY)
 
 
-def daily_wide_rollup(spark, data_dir):
+def daily_wide_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's resource-level daily rollup for enrolled tenants (customer-borne cost, all products)."""
     return rollups.daily_wide(_items(spark, data_dir), _enrolled(spark, data_dir), DAY, DAY)
 
 
-def cost_history_rollup(spark, data_dir):
+def cost_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One billing month's daily cost history for enrolled tenants, with week end dates."""
     return rollups.cost_history(_items(spark, data_dir), _enrolled(spark, data_dir), [MONTH])
 
 
-def monthly_summary_rollup(spark, data_dir):
+def monthly_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One billing month's summary by account, charge, cost bearer and operating system for enrolled tenants."""
     return rollups.monthly_summary(_items(spark, data_dir), _enrolled(spark, data_dir), [MONTH])
 
@@ -190,42 +190,42 @@ def monthly_summary_rollup(spark, data_dir):
 # ---------------------------------------------------------------- dashboard
 
 
-def cost_over_time(spark, data_dir):
+def cost_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly compute cost per tenant for the dashboard."""
     return dashboard.cost_over_time(_dashboard_rows(spark, data_dir), "week")
 
 
-def filtered_compute_costs(spark, data_dir):
+def filtered_compute_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily compute cost per tenant after the dashboard's zone, coverage and tenancy filters."""
     return dashboard.filtered_daily_costs(_dashboard_rows(spark, data_dir), **DASHBOARD_FILTERS)
 
 
-def cost_by_account(spark, data_dir):
+def cost_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute cost per tenant, payer account and usage account."""
     return dashboard.cost_by_account(_dashboard_rows(spark, data_dir))
 
 
-def cost_by_reservation_type(spark, data_dir):
+def cost_by_reservation_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute cost per tenant by payment model: upfront option, Spot, On Demand or Other."""
     return dashboard.cost_by_reservation_type(_dashboard_rows(spark, data_dir))
 
 
-def cost_by_vpc(spark, data_dir):
+def cost_by_vpc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute cost per tenant and VPC tag."""
     return dashboard.cost_by_vpc(_dashboard_rows(spark, data_dir))
 
 
-def cost_by_region_and_zone(spark, data_dir):
+def cost_by_region_and_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute cost per tenant, region and availability zone."""
     return dashboard.cost_by_region_and_zone(_dashboard_rows(spark, data_dir))
 
 
-def cost_by_instance_family(spark, data_dir):
+def cost_by_instance_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute instance cost per tenant and instance family."""
     return dashboard.cost_by_instance_family(_dashboard_rows(spark, data_dir))
 
 
-def cost_matrix(spark, data_dir):
+def cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form stacked-chart data: compute cost per tenant, usage day and coverage type."""
     return dashboard.cost_matrix(_dashboard_rows(spark, data_dir), "day", "coverage")
 
@@ -233,52 +233,52 @@ def cost_matrix(spark, data_dir):
 # ---------------------------------------------------------------- exploration
 
 
-def distinct_operations(spark, data_dir):
+def distinct_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct operations of compute charges over all periods."""
     return explore.distinct_operations(_items(spark, data_dir))
 
 
-def distinct_charge_types(spark, data_dir):
+def distinct_charge_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct charge types of compute charges over all periods."""
     return explore.distinct_charge_types(_items(spark, data_dir))
 
 
-def distinct_usage_types(spark, data_dir):
+def distinct_usage_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct compute usage types of the year that mention Usage."""
     return explore.distinct_usage_types(_items(spark, data_dir), YEAR)
 
 
-def distinct_operating_systems(spark, data_dir):
+def distinct_operating_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct operating systems of compute instance usage in the year."""
     return explore.distinct_operating_systems(_items(spark, data_dir), YEAR)
 
 
-def probe_spot_rows(spark, data_dir):
+def probe_spot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 sample compute rows of a month whose usage type mentions Spot."""
     return explore.probe_spot(_items(spark, data_dir), PROBE_MONTH)
 
 
-def probe_on_demand_rows(spark, data_dir):
+def probe_on_demand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 sample compute rows of a month that look like on-demand usage."""
     return explore.probe_on_demand(_items(spark, data_dir), PROBE_MONTH)
 
 
-def probe_standard_ri_rows(spark, data_dir):
+def probe_standard_ri_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 sample compute rows of a month covered by standard reservations."""
     return explore.probe_standard_ri(_items(spark, data_dir), PROBE_MONTH)
 
 
-def probe_convertible_ri_rows(spark, data_dir):
+def probe_convertible_ri_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 sample compute rows of a month covered by convertible reservations."""
     return explore.probe_convertible_ri(_items(spark, data_dir), PROBE_MONTH)
 
 
-def probe_compute_plan_rows(spark, data_dir):
+def probe_compute_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 sample compute rows of a month tied to compute savings plans."""
     return explore.probe_compute_plan(_items(spark, data_dir), PROBE_MONTH)
 
 
-def spot_operation_codes(spark, data_dir):
+def spot_operation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operation codes of Spot usage with row counts and cost, to see what exact-operation filters miss."""
     return explore.spot_operation_codes(_items(spark, data_dir))
 
@@ -286,22 +286,22 @@ def spot_operation_codes(spark, data_dir):
 # ---------------------------------------------------------------- registry
 
 
-def enrolled_tenants(spark, data_dir):
+def enrolled_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolled tenant ids of the relational registry, one per registration, as loads receive them."""
     return registry.enrolled_tenants(tables.tenant_registry(spark, data_dir))
 
 
-def registry_all_tenants(spark, data_dir):
+def registry_all_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All text tenant ids of the key-value registry export, with their count."""
     return registry.kv_all_tenants(tables.registry_items(spark, data_dir))
 
 
-def registry_enrolled_tenants(spark, data_dir):
+def registry_enrolled_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolled text tenant ids of the key-value registry export, with their count."""
     return registry.kv_enrolled_tenants(tables.registry_items(spark, data_dir))
 
 
-def registry_peek(spark, data_dir):
+def registry_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw item of the key-value registry export, to check that it can be read."""
     return registry.peek(tables.registry_items(spark, data_dir))
 
@@ -309,39 +309,39 @@ def registry_peek(spark, data_dir):
 # ---------------------------------------------------------------- quality
 
 
-def late_billed_line_items(spark, data_dir):
+def late_billed_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and cost of line items billed in another month than their usage, per tenant and month pair."""
     return quality.late_billed(_items(spark, data_dir))
 
 
-def reconcile_daily_coverage(spark, data_dir):
+def reconcile_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenant-days of May 2025 where the stored daily coverage and a fresh rebuild disagree."""
     rebuilt = rollups.daily_coverage_rows(_items(spark, data_dir), _enrolled(spark, data_dir), RECONCILE_START, RECONCILE_END)
     stored = tables.stored_daily_coverage(spark, data_dir)
     return quality.reconcile_daily(stored, rebuilt, RECONCILE_START, RECONCILE_END)
 
 
-def approx_distinct_resources(spark, data_dir):
+def approx_distinct_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct resources per tenant and billing month."""
     return quality.approx_distinct_resources(_items(spark, data_dir))
 
 
-def restated_line_items(spark, data_dir):
+def restated_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-delivered and restated line-item ids per tenant and billing month, with the cost change."""
     return quality.restated_line_items(_items(spark, data_dir))
 
 
-def current_line_items(spark, data_dir):
+def current_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line-item id: its latest delivery, so restated and repeated rows count once."""
     return quality.current_line_items(_items(spark, data_dir))
 
 
-def commitment_utilization(spark, data_dir):
+def commitment_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used and unused cost and utilization of each reservation and savings plan, per tenant and month."""
     return reports.commitment_utilization(_items(spark, data_dir), YEAR, TENANTS)
 
 
-def commitment_coverage_rate(spark, data_dir):
+def commitment_coverage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of compute usage covered by reservations and savings plans, per tenant and month."""
     return reports.commitment_coverage(_items(spark, data_dir), YEAR, TENANTS)
 
@@ -359,7 +359,7 @@ def _new_table(spark: SparkSession, kind: str, seed: DataFrame | None = None) ->
     return name
 
 
-def create_rollup_tables(spark, data_dir):
+def create_rollup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the four rollup tables in the work folder and load the stored daily and monthly snapshots.
 
     Returns one row per table: kind, name, location, partition columns and the
@@ -386,7 +386,7 @@ def create_rollup_tables(spark, data_dir):
     return out
 
 
-def build_dashboard_dataset(spark, data_dir):
+def build_dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialize the compute dashboard dataset, partitioned by month and tenant."""
     name = session.unique_name("dashboard_dataset")
     rows = extracts.dashboard_rows(_items(spark, data_dir), YEAR, TENANTS)
@@ -400,7 +400,7 @@ def build_dashboard_dataset(spark, data_dir):
     return spark.table(name).select(*schemas.DASHBOARD_COLUMNS)
 
 
-def build_compute_extract(spark, data_dir):
+def build_compute_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialize the compute extract with amortization inputs, partitioned by month and tenant."""
     name = session.unique_name("compute_extract")
     rows = extracts.compute_extract_rows(_items(spark, data_dir))
@@ -414,14 +414,14 @@ def build_compute_extract(spark, data_dir):
     return spark.table(name).select(*schemas.COMPUTE_EXTRACT_COLUMNS)
 
 
-def monthly_compute_rows(spark, data_dir):
+def monthly_compute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one billing month of compute rows for a comma-separated tenant list to a new table."""
     table = _new_table(spark, "monthly_compute")
     catalog.append(spark, extracts.monthly_compute_rows(_items(spark, data_dir), [MONTH], MONTHLY_COMPUTE_TENANTS), table)
     return spark.table(table)
 
 
-def refresh_daily_coverage(spark, data_dir):
+def refresh_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the default 16-day window of the stored daily coverage table for enrolled tenants."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
     table = _new_table(spark, "daily_coverage", tables.stored_daily_coverage(spark, data_dir))
@@ -429,7 +429,7 @@ def refresh_daily_coverage(spark, data_dir):
     return spark.table(table)
 
 
-def refresh_daily_wide(spark, data_dir):
+def refresh_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the default 16-day window of a resource-level daily table; returns the window's rows."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
     table = _new_table(spark, "daily_wide")
@@ -437,7 +437,7 @@ def refresh_daily_wide(spark, data_dir):
     return spark.table(table).where(F.col("lineitem_usagedate").between(F.lit(first), F.lit(last)))
 
 
-def refresh_cost_history(spark, data_dir):
+def refresh_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the default month window of a daily cost history table; returns the window's rows."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
     table = _new_table(spark, "cost_history")
@@ -445,7 +445,7 @@ def refresh_cost_history(spark, data_dir):
     return spark.table(table).where(F.col("yearmonth").isin(months))
 
 
-def refresh_monthly_compute(spark, data_dir):
+def refresh_monthly_compute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the default month window of a monthly compute table for enrolled tenants."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
     table = _new_table(spark, "monthly_compute")
@@ -453,7 +453,7 @@ def refresh_monthly_compute(spark, data_dir):
     return spark.table(table).where(F.col("yearmonth").isin(months))
 
 
-def refresh_monthly_compute_kv_registry(spark, data_dir):
+def refresh_monthly_compute_kv_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the default month window of a monthly compute table for tenants of the key-value export."""
     items = _items(spark, data_dir)
     enrolled = registry.kv_enrolled_ids(tables.registry_items(spark, data_dir))
@@ -462,7 +462,7 @@ def refresh_monthly_compute_kv_registry(spark, data_dir):
     return spark.table(table).where(F.col("yearmonth").isin(months))
 
 
-def refresh_monthly_summary(spark, data_dir):
+def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the default month window of the stored monthly summary for enrolled tenants."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
     table = _new_table(spark, "monthly_summary", tables.stored_monthly_summary(spark, data_dir))
@@ -470,7 +470,7 @@ def refresh_monthly_summary(spark, data_dir):
     return spark.table(table)
 
 
-def append_daily_coverage(spark, data_dir):
+def append_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the default 16-day window into the stored daily coverage table without clearing it."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
     table = _new_table(spark, "daily_coverage", tables.stored_daily_coverage(spark, data_dir))
@@ -478,7 +478,7 @@ def append_daily_coverage(spark, data_dir):
     return spark.table(table)
 
 
-def append_monthly_summary(spark, data_dir):
+def append_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert one month of the monthly summary for a tenant list into the stored summary without clearing it."""
     items = _items(spark, data_dir)
     table = _new_table(spark, "monthly_summary", tables.stored_monthly_summary(spark, data_dir))
@@ -486,14 +486,14 @@ def append_monthly_summary(spark, data_dir):
     return spark.table(table)
 
 
-def purge_daily_partitions(spark, data_dir):
+def purge_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the default 16-day window from the stored daily coverage table, for all tenants."""
     table = _new_table(spark, "daily_coverage", tables.stored_daily_coverage(spark, data_dir))
     refresh.purge_days(spark, table, today=TODAY)
     return spark.table(table)
 
 
-def purge_monthly_partitions(spark, data_dir):
+def purge_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the default month window from the stored monthly summary, for all tenants."""
     table = _new_table(spark, "monthly_summary", tables.stored_monthly_summary(spark, data_dir))
     refresh.purge_months(spark, table, today=TODAY)
@@ -511,12 +511,12 @@ def _stream_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return data_dir, f"{tables.LINE_ITEMS}*.parquet"
 
 
-def stream_daily_tenant_spend(spark, data_dir):
+def stream_daily_tenant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the line-item files of the folder into running daily spend per tenant."""
     return spend.run_to_completion(spark, *_stream_source(spark, data_dir))
 
 
-def stream_daily_coverage_upsert(spark, data_dir):
+def stream_daily_coverage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the line-item files of the folder into a daily coverage table kept equal to the rollup."""
     source, pattern = _stream_source(spark, data_dir)
     return coverage_upsert.run_to_completion(spark, source, _enrolled(spark, data_dir), pattern)
