@@ -50,7 +50,10 @@ def test_refreshing_stored_table_twice_changes_nothing(spark):
     path = data_dir("sf0.01")
     items, enrolled = tables.line_items(spark, path), jobs._enrolled(spark, path)
     table = jobs._new_table(spark, "daily_coverage", tables.stored_daily_coverage(spark, path))
-    build = lambda a, b: rollups.daily_coverage(items, enrolled, a, b)
+
+    def build(a, b):
+        return rollups.daily_coverage(items, enrolled, a, b)
+
     refresh.refresh_days(spark, table, build, today=jobs.TODAY)
     first = [tuple(r) for r in spark.table(table).collect()]
     refresh.refresh_days(spark, table, build, today=jobs.TODAY)

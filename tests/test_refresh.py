@@ -83,7 +83,10 @@ def _seed(spark):
 def test_refresh_days_replaces_window_for_every_tenant(spark):
     items, enrolled = _items(spark), _enrolled(spark)
     table = _table(spark, "daily_coverage", _seed(spark))
-    build = lambda a, b: rollups.daily_coverage(items, enrolled, a, b)
+
+    def build(a, b):
+        return rollups.daily_coverage(items, enrolled, a, b)
+
     window = refresh.refresh_days(spark, table, build, today=TODAY)
     assert window == (dt.date(2025, 5, 26), dt.date(2025, 6, 10))
     got = {(r.modelid, r.lineitem_usagedate, r.lineitem_unblendedcost) for r in spark.table(table).collect()}
@@ -125,7 +128,10 @@ def test_reversed_day_window_fails_before_writing(spark):
 def test_append_twice_doubles_and_purge_is_repeatable(spark):
     items, enrolled = _items(spark), _enrolled(spark)
     table = _table(spark, "daily_coverage")
-    build = lambda a, b: rollups.daily_coverage(items, enrolled, a, b)
+
+    def build(a, b):
+        return rollups.daily_coverage(items, enrolled, a, b)
+
     refresh.append_days(spark, table, build, today=TODAY)
     once = spark.table(table).count()
     refresh.append_days(spark, table, build, today=TODAY)
@@ -140,7 +146,10 @@ def test_append_twice_doubles_and_purge_is_repeatable(spark):
 def test_refresh_months_and_reversed_month_window(spark):
     items, enrolled = _items(spark), _enrolled(spark)
     table = _table(spark, "monthly_compute")
-    build = lambda m: extracts.monthly_compute_rows(items, m, enrolled)
+
+    def build(m):
+        return extracts.monthly_compute_rows(items, m, enrolled)
+
     assert refresh.refresh_months(spark, table, build, "202506", "202505", TODAY) == []
     assert spark.table(table).count() == 0
     months = refresh.refresh_months(spark, table, build, today=TODAY)
