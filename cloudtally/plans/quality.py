@@ -45,16 +45,17 @@ def reconcile_daily(stored: DataFrame, rebuilt: DataFrame, start: dt.date, end:
     )
 
 
-# Relative standard deviation of the distinct-count sketch; 5% is five of them.
-SKETCH_RSD = 0.01
+# Log2 of the sketch's register count: 2^14 registers give about 0.8% standard error, so 5% is over six of them.
+SKETCH_LG_K = 14
 # Groups whose sketch estimate is at most this are recounted exactly.
 EXACT_BELOW = 1000
 
 
-def approx_distinct_resources(items: DataFrame, exact_below: int = EXACT_BELOW, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct resource ids per tenant and billing month, estimated with a HyperLogLog++ sketch.
+def approx_distinct_resources(items: DataFrame, exact_below: int = EXACT_BELOW, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct resource ids per tenant and billing month, estimated with an HLL sketch.
 
-    Sketches merge before the shuffle, so the cost does not grow with the
+    Each task builds one compact binary sketch per group (``hll_sketch_agg``)
+    and sketches merge before the shuffle, so the cost does not grow with the
     number of distinct ids. Groups whose estimate is small are recounted
     exactly over their own rows (a bounded number of distinct ids per group),
     which makes small counts exact while large ones keep the sketch.
@@ -68,7 +69,9 @@ def approx_distinct_resources(items: DataFrame, exact_below: int = EXACT_BELOW,
         & F.col("yearmonth").isNotNull()
     ).select("modelid", "yearmonth", "lineitem_resourceid")
     keys = ["modelid", "yearmonth"]
-    estimate = rows.groupBy(*keys).agg(F.approx_count_distinct("lineitem_resourceid", rsd).alias("estimate"))
+    estimate = rows.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("lineitem_resourceid", lg_k)).alias("estimate")
+    )
     small = estimate.where(F.col("estimate") <= exact_below).select(*keys)
     exact = (
         rows.join(small, on=keys, how="left_semi")
