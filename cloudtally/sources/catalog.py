@@ -87,7 +87,11 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 @contextlib.contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
-    """Run inside ``static`` or ``dynamic`` partition overwrite mode, restoring the previous mode afterwards."""
+    """Run inside ``static`` or ``dynamic`` partition overwrite mode, restoring the previous mode afterwards.
+
+    The mode is a session setting, so table writes of one session should not
+    run from several threads at once; separate jobs use separate sessions.
+    """
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
     spark.conf.set(key, mode)
