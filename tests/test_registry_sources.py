@@ -20,6 +20,7 @@ LINES = [
     '{"Item": {"model_id": {"S": ""}, "is_enrolled": {"BOOL": true}}}',
     '{"Item": {"model_id": {"N": "22"}, "is_enrolled": {"BOOL": true}}}',
     '{"Item": {"model_id": {"S": "t3 "}}}',
+    '{"Item": {"model_id": {"S": "t9"}, "is_enrolled"',  # made up: a line cut off mid-object
 ]
 
 
@@ -36,7 +37,7 @@ def test_kv_listings(spark):
     items = _export(spark)
     assert items.count() == len(LINES)
     all_ids = sorted((r.model_id, r.id_count) for r in registry.kv_all_tenants(items).collect())
-    assert all_ids == [("t1", 4), ("t1", 4), ("t2", 4), ("t3 ", 4)]
+    assert all_ids == [("t1", 4), ("t1", 4), ("t2", 4), ("t3 ", 4)]  # the broken line yields no id
     enrolled = sorted((r.model_id, r.id_count) for r in registry.kv_enrolled_tenants(items).collect())
     assert enrolled == [("t1", 2), ("t1", 2)]
     assert [r.modelid for r in registry.kv_enrolled_ids(items).collect()] == ["t1"]
