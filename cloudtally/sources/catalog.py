@@ -78,13 +78,37 @@ def append(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Insert rows; partition values come from the rows. Columns are matched by name."""
     cols = table_columns(spark, table)
     parts = _partition_columns(spark, table)
-    rows.select(*cols).hint("rebalance", *parts).write.insertInto(table)
+    with _parallel_write(spark):
+        rows.select(*cols).hint("rebalance", *parts).write.insertInto(table)
 
 
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+# Smallest partition adaptive execution keeps when it merges shuffle output for a table write. Small enough
+# that a write of a few thousand rows still spreads its partition files over every core; large writes are
+# sized by the advisory partition size instead.
+WRITE_MIN_PARTITION_SIZE = "1KB"
+
+
+@contextlib.contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str):
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def _parallel_write(spark: SparkSession):
+    return _session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE)
+
+
 @contextlib.contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
     """Run inside ``static`` or ``dynamic`` partition overwrite mode, restoring the previous mode afterwards.
@@ -109,7 +133,7 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None
     """Replace exactly the full partitions present in ``rows`` (dynamic overwrite); other partitions stay."""
     cols = table_columns(spark, table)
     parts = _partition_columns(spark, table)
-    with overwrite_mode(spark, "dynamic"):
+    with overwrite_mode(spark, "dynamic"), _parallel_write(spark):
         rows.select(*cols).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
 
 
@@ -131,7 +155,8 @@ def overwrite_period(spark: SparkSession, table: str, period: dict, rows: DataFr
     try:
         select_cols = ", ".join(f"`{c}`" for c in cols if c not in period)
         hint = f"/*+ REBALANCE({', '.join(dynamic)}) */ " if dynamic else ""
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {hint}{select_cols} FROM {view}")
+        with _parallel_write(spark):
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {hint}{select_cols} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
