@@ -81,7 +81,7 @@ def expected(r):
         dash = "Convertible RI"
     elif _in(usage, "SpotUsage"):
         dash = "Spot"
-    elif charge == "Usage" and _in(usage, "BoxUsage") and not _in(usage, "Spot") and usage is not None:
+    elif not sp and not ri and charge == "Usage" and _in(usage, "BoxUsage") and not _in(usage, "Spot"):
         dash = "On Demand"
     else:
         dash = "Other EC2 costs"
@@ -124,7 +124,7 @@ def expected(r):
     return (monthly, dash, curated, spot_first, option, amortized, upfront, group, detailed)
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(rows=st.lists(ROW, min_size=40, max_size=120))
 def test_rules_match_plain_python(spark, rows):
     df = line_items(spark, rows).select(
