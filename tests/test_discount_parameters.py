@@ -39,3 +39,26 @@ def test_product_filter_and_explicit_end(spark):
     got = [(r.date, r.list_price, r.effective_cost, r.discount) for r in df.collect()]
     # 0.005 + 0.01 = 0.015 exactly, which rounds half away from zero to 0.02.
     assert got == [(dt.date(2025, 6, 1), 0.02, 0.01, 0.0), (dt.date(2025, 6, 4), 9.0, 8.0, 1.0)]
+
+
+def test_monthly_discount_lists_are_split_without_trimming(spark):
+    from cloudtally import schemas
+
+    names = schemas.MONTHLY_SUMMARY.fieldNames()
+
+    def row(tenant, month, os, price):
+        base = {n: None for n in names}
+        base.update({"modelid": tenant, "yearmonth": month, "lineitem_productcode": "AmazonEC2", "cost_allocation": "Customer",
+                     "discount_applied": "PARTNER", "product_operatingsystem": os, "sum_list_price": price,
+                     "sum_effective_cost": price, "sum_savings": 0.0})
+        return tuple(base[n] for n in names)
+
+    summary = spark.createDataFrame(
+        [row("a", "202501", None, 1.0), row("a", "202501", None, 2.0), row("b", "202501", "Linux", 4.0),
+         row("a", "202502", "Linux", 8.0)],
+        schemas.MONTHLY_SUMMARY,
+    )
+    df = reports.monthly_discounts(summary, "202501,,202501", "a, b,,a", "PARTNER")
+    got = [(r.modelid, r.yearmonth, r.product_operatingsystem, r.Year, r.Month, r.list_price) for r in df.collect()]
+    # ' b' matches nothing, '' matches nothing, repeats add nothing; NULL operating systems form one group.
+    assert got == [("a", "202501", None, "2025", "01", 3.0)]
