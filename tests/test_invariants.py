@@ -72,3 +72,17 @@ def test_current_line_items_brute_force(spark):
     rows += [{"identity_lineitemid": "one", "ingested_at": None, "lineitem_unblendedcost": 4.0}]
     got = {r.identity_lineitemid: r.lineitem_unblendedcost for r in current_line_items(line_items(spark, rows)).collect()}
     assert got == {"hot": 1.5, "tie": 3.0, "one": 4.0}
+
+
+def test_spot_operation_counts_add_up(spark):
+    from pyspark.sql import functions as F
+
+    from cloudtally.functions.predicates import is_compute_product
+
+    for folder in ("sf0.01", "odd"):
+        path = data_dir(folder)
+        codes = jobs.spot_operation_codes(spark, path)
+        spot_rows = tables.line_items(spark, path).where(
+            is_compute_product() & F.col("lineitem_usagetype").contains("SpotUsage")
+        )
+        assert codes.agg(F.sum("line_count")).first()[0] == spot_rows.count() > 0
