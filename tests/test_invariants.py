@@ -86,3 +86,16 @@ def test_spot_operation_counts_add_up(spark):
             is_compute_product() & F.col("lineitem_usagetype").contains("SpotUsage")
         )
         assert codes.agg(F.sum("line_count")).first()[0] == spot_rows.count() > 0
+
+
+def test_late_billed_rows_complete_the_daily_scope(spark):
+    from pyspark.sql import functions as F
+
+    from cloudtally.functions.calendar import billed_in_usage_month
+
+    for folder in ("sf0.01", "odd"):
+        path = data_dir(folder)
+        items = tables.line_items(spark, path)
+        late = jobs.late_billed_line_items(spark, path).agg(F.sum("line_count")).first()[0]
+        on_time = items.where(billed_in_usage_month()).count()
+        assert late > 0 and on_time + late == items.count()
