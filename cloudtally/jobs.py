@@ -158,6 +158,18 @@ def daily_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_discount_report_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily discount report read from a resource-level daily table built for its range (enrolled tenants)."""
+    items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
+    table = _new_table(spark, "daily_wide")
+    refresh.refresh_days(
+        spark, table, lambda a, b: rollups.daily_wide(items, enrolled, a, b), DISCOUNT_START, DISCOUNT_END, TODAY
+    )
+    return reports.daily_discounts_from_rollup(
+        spark.table(table), DISCOUNT_START, DISCOUNT_END, TENANTS, DISCOUNT_PRODUCT, TODAY
+    )
+
+
 def monthly_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly list price, effective cost and discount of one programme, from the stored monthly summary."""
     summary = tables.stored_monthly_summary(spark, data_dir)

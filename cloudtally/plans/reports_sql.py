@@ -165,3 +165,7 @@ SELECT modelid, yearmonth, commitment_type, commitment_id,
     THEN coalesce(SUM(used), 0.0) / (coalesce(SUM(used), 0.0) + coalesce(SUM(unused), 0.0)) END AS utilization
 FROM r GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4
 """
+
+DAILY_DISCOUNT_REPORT_FROM_ROLLUP = DAILY_DISCOUNT_REPORT.replace(
+    "AND modelid IN ", "AND modelid IN (SELECT model_id FROM tenant_registry WHERE is_enrolled) AND modelid IN "
+)
