@@ -47,7 +47,7 @@ RANGES = {
     "letters": (0.5, 0.7, 0.8, 0.9),
     "word_length": (3.0, 4.0, 7.0, 10.0),
     "repeated": (0.05, 0.2, 0.5, 0.8),
-    "repeated_sentences": (0.05, 0.2, 0.5, 0.8),
+    "repeated_apart": (0.05, 0.2, 0.5, 0.8),
     "insults": (0.5, 1.5),
     "insult_share": (0.0005, 0.002),
 }
@@ -64,21 +64,26 @@ def describe(text: bytes) -> tuple[set[bytes], Signals]:
         return set(), {}
     plain = {w.lower().strip(PUNCTUATION) for w in set(words)}
     joined = b"".join(words)
-    size, triples = len(joined), max(1, len(words) - 2)
-    sentences = text.split(b".")
+    size = len(joined)
     insults = len(INSULTS & plain)
     return plain, {
         "symbols": (size - len(joined.translate(None, SYMBOLS))) / len(words),
         "capitals": (size - len(joined.translate(None, CAPITALS))) / size,
         "letters": (size - len(joined.translate(None, LETTERS))) / size,
         "word_length": size / len(words),
-        "repeated": 1 - max(1, len(set(zip(words, words[1:], words[2:])))) / triples,
-        "repeated_sentences": 1 - len(set(sentences)) / len(sentences),
+        "repeated": repeated_share(words, words[1:], words[2:]),
+        "repeated_apart": repeated_share(words, words[2:], words[5:]),
         "insults": float(insults),
         "insult_share": insults / len(words),
     }
 
 
+def repeated_share(*columns: list[bytes]) -> float:
+    """The share of word combinations, read side by side from shifted word lists, that have occurred before."""
+    combinations = len(columns[-1])
+    return 1 - len(set(zip(*columns))) / combinations if combinations else 0.0
+
+
 def low(name: str, good_to: float, bad_from: float) -> Callable[[Signals], int | None]:
     """A labeller that votes for a text if a signal is low, against it if it is high, and abstains between."""
     return lambda s: None if name not in s or good_to < s[name] < bad_from else int(s[name] <= good_to)
@@ -96,7 +101,7 @@ LABELLERS = {
         low("capitals", 0.15, 0.3),
         high("letters", 0.65, 0.85),
         low("repeated", 0.2, 0.5),
-        low("repeated_sentences", 0.2, 0.5),
+        low("repeated_apart", 0.2, 0.5),
         low("word_length", 7.0, 10.0),
     ),
     "free_of_abuse": (low("insults", 0.0, 2.0), low("insult_share", 0.0, 0.002)),
