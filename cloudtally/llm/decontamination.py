@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloudtally.llm.bit_table import build_table, in_table
 from cloudtally.llm.corpus import read, stored
 
 SHINGLE_WORDS = 5
@@ -33,7 +34,7 @@ MIN_CONTAINED = 0.8
 # half class size, so each passage of an item's length lies in one. An item with 80% of its shingles there has a
 # similarity of at least 0.25 with that window, and 64 values miss it in 1 of 100 million cases.
 SIGNATURE = 64
-# Each shingle of an item sets two bits of a table with 2 ** 24 bits, which takes 2 MiB.
+# The table of item shingles has 2 ** 24 bits, which take 2 MiB.
 TABLE_BITS = 24
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, size=(2, SIGNATURE), dtype=np.uint64) | np.uint64(1)
@@ -72,18 +73,6 @@ def size_class(shingles: int) -> int:
     return max(1, (shingles - 1).bit_length())
 
 
-def table_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of each hash in the table of item shingles."""
-    mask = np.uint64((1 << TABLE_BITS) - 1)
-    return hashes & mask, (hashes >> np.uint64(32)) & mask
-
-
-def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Positions of the hashes whose two bits are both set."""
-    first, second = ((table[b >> np.uint64(6)] >> (b & np.uint64(63))) & np.uint64(1) for b in table_bits(hashes))
-    return np.flatnonzero(first & second)
-
-
 def keys(values: np.ndarray, kind: int) -> np.ndarray:
     """Turn MinHash values into join keys that differ by function and size class."""
     salt = (np.arange(SIGNATURE, dtype=np.uint64) + np.uint64(kind * SIGNATURE + 1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +80,7 @@ def keys(values: np.ndarray, kind: int) -> np.ndarray:
 
 
 def read_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id, kind, shingles, keys, bits`` of each item that has words."""
+    """``item_id, kind, shingles, keys`` of each item that has words."""
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,25 +89,13 @@ def read_items(benchmark: DataFrame) -> DataFrame:
                 hashes = np.unique(shingle_hashes(text))
                 if len(hashes):
                     kind = size_class(len(hashes))
-                    bits = np.unique(np.concatenate(table_bits(hashes))).view(np.int64)
-                    rows.append((item, kind, hashes.view(np.int64), keys(signature(hashes), kind), bits))
-            yield pd.DataFrame(rows, columns=["item_id", "kind", "shingles", "keys", "bits"])
+                    rows.append((item, kind, hashes.view(np.int64), keys(signature(hashes), kind)))
+            yield pd.DataFrame(rows, columns=["item_id", "kind", "shingles", "keys"])
 
-    schema = f"item_id {dict(benchmark.dtypes)['item_id']}, kind int, shingles array<long>, keys array<long>, bits array<long>"
+    schema = f"item_id {dict(benchmark.dtypes)['item_id']}, kind int, shingles array<long>, keys array<long>"
     return benchmark.select("item_id", F.col("text").cast("binary").alias("text")).mapInPandas(prepare, schema)
 
 
-def shingle_table(items: DataFrame) -> np.ndarray:
-    """The bit table of all item shingles, as 64-bit words."""
-    bits = items.select(F.explode("bits").alias("bit"))
-    # Bits are set by adding distinct powers of two; the highest one is the sign.
-    word = F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("word")
-    rows = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(word).collect()
-    table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.int64)
-    table[[r["at"] for r in rows]] = [r["word"] for r in rows]
-    return table.view(np.uint64)
-
-
 def contained_items(docs: DataFrame, benchmark: DataFrame, min_contained: float = MIN_CONTAINED) -> DataFrame:
     """``doc_id, item_id, contained``: every item of which a document holds at least ``min_contained``.
 
@@ -129,14 +106,15 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, min_contained: float
     table on either side gives no rows.
     """
     items = stored(read_items(benchmark), "items")
-    table, kinds = shingle_table(items), sorted(r["kind"] for r in items.select("kind").distinct().collect())
+    table = build_table(items.select(F.explode("shingles").alias("hash")), TABLE_BITS)
+    kinds = sorted(r["kind"] for r in items.select("kind").distinct().collect())
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 hashes = shingle_hashes(text)
-                hits = in_table(table, hashes)
+                hits = np.flatnonzero(in_table(table, hashes))
                 if len(hits):
                     rows.append((doc, np.unique(hashes[hits]).view(np.int64), window_keys(hashes, hits, kinds)))
             yield pd.DataFrame(rows, columns=["doc_id", "shingles", "keys"])
