@@ -99,9 +99,11 @@ def plan_mix(
             F.coalesce("last", F.shiftleft("range", RANGE_SHIFT) - 1).alias("cut"),
         )
     )
-    return plan.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
+    plan = plan.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
         "source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(-1)).alias("cut")
     )
+    # Stored, the plan has a known size, and a small one is broadcast without a shuffle of the documents.
+    return stored(plan, "mix-plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> tuple[DataFrame, Column, Column]:
