@@ -38,3 +38,8 @@ def spare_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backticks, as ``F.col`` wants it."""
+    return "`" + name.replace("`", "``") + "`"

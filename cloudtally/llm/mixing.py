@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cloudtally.llm.corpus import read, spare_name, stored, words
+from cloudtally.llm.corpus import quoted, read, spare_name, stored, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -134,10 +134,6 @@ def mix(
     return joined.withColumn(repeated, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(*map(quoted, docs.columns))
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudtally.llm.corpus import read, spare_name, stored
+from cloudtally.llm.corpus import quoted, read, spare_name, stored
 
 SHARDS = 24
 SEED = 23
@@ -119,7 +119,7 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataF
     come out grouped by shard and ordered by slot.
     """
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
-    docs = docs.select(*[F.col(f"`{c}`") for c in kept])
+    docs = docs.select(*[F.col(quoted(c)) for c in kept])
     origin, dealt = spare_name(docs, "origin"), spare_name(docs, "dealt")
     # The rows are stored with their partition and position, so a task that runs again deals the same rows.
     numbered = stored(docs.withColumn(origin, F.monotonically_increasing_id()), "numbered")
@@ -148,7 +148,7 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataF
     block = F.floor(F.col("slot") / BLOCK_ROWS)
     return (
         numbered.withColumn(dealt, deal(origin))
-        .select(*[F.col(f"`{c}`") for c in kept], F.col(dealt)["shard"].alias("shard"), F.col(dealt)["slot"].alias("slot"))
+        .select(*[F.col(quoted(c)) for c in kept], F.col(dealt)["shard"].alias("shard"), F.col(dealt)["slot"].alias("slot"))
         .repartition("shard", block)
         .sortWithinPartitions("shard", "slot")
     )
