@@ -16,7 +16,7 @@ def tag_value(key: str, tags_col: str = "resourcetags") -> Column:
     """
     tags = F.col(tags_col)
     value = F.get_json_object(tags, f"$.{key}")
-    is_object = F.trim(tags).startswith("{")
+    is_object = tags.rlike(r"(?s)^\s*\{.*\}\s*$")
     return F.when(is_object, value)
 
 

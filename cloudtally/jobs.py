@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudtally import schemas, session
+from cloudtally.functions.predicates import is_compute_product
 from cloudtally.operators import extracts, rollups
-from cloudtally.plans import dashboard, explore, labels, quality, refresh, reports
+from cloudtally.operators.tenants import keep_listed, keep_registered
+from cloudtally.plans import dashboard, explore, labels, quality, refresh, reports, spending, windows
 from cloudtally.sources import catalog, registry, tables
 from cloudtally.streaming import coverage_upsert, spend
 
@@ -35,6 +37,7 @@ DISCOUNT_TENANTS = "mh0000000001,mh0000000002,m00000000005"
 PROGRAMME = "PARTNER"
 DISCOUNT_START, DISCOUNT_END, DISCOUNT_PRODUCT = "2025-05-01", "2025-05-31", "AmazonEC2"
 RECONCILE_START, RECONCILE_END = dt.date(2025, 5, 1), dt.date(2025, 5, 31)
+TERM_FIRST, TERM_LAST = "202412", "202506"
 DASHBOARD_FILTERS = {"zones": ["us-east-1a", "us-west-2b"], "coverage": ["On Demand", "Spot"], "tenancies": ["Shared"]}
 
 
@@ -154,13 +157,13 @@ def amortization_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily list price, effective cost and discount per tenant and product, exact to the cent."""
     return reports.daily_discounts(
-        _items(spark, data_dir), DISCOUNT_START, DISCOUNT_END, TENANTS, DISCOUNT_PRODUCT, TODAY
+        keep_registered(_items(spark, data_dir), _enrolled(spark, data_dir)), DISCOUNT_START, DISCOUNT_END, TENANTS, DISCOUNT_PRODUCT, TODAY
     )
 
 
 def daily_discount_report_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily discount report read from a resource-level daily table built for its range (enrolled tenants)."""
-    items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
+    """The daily discount report read from a resource-level daily table, built for the report's tenants and range."""
+    items, enrolled = keep_listed(_items(spark, data_dir), TENANTS), _enrolled(spark, data_dir)
     table = _new_table(spark, "daily_wide")
     refresh.refresh_days(
         spark, table, lambda a, b: rollups.daily_wide(items, enrolled, a, b), DISCOUNT_START, DISCOUNT_END, TODAY
@@ -242,6 +245,30 @@ def cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.cost_matrix(_dashboard_rows(spark, data_dir), "day", "coverage")
 
 
+def dashboard_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data for every stacked cost chart: daily, weekly and monthly, per billing account, for all tenants."""
+    return dashboard.breakdowns(_items(spark, data_dir).where(is_compute_product()))
+
+
+# ---------------------------------------------------------------- spending
+
+
+def team_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost per team, with each tenant's untagged cost spread over its teams."""
+    return spending.team_chargeback(_items(spark, data_dir))
+
+
+def daily_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a tenant's cost for a service jumps far above its previous four weeks."""
+    return spending.cost_anomalies(_items(spark, data_dir))
+
+
+def commitment_term_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed and used cost in every month of each commitment's term, idle months included."""
+    purchases = tables.commitment_purchases(spark, data_dir)
+    return spending.commitment_terms(purchases, _items(spark, data_dir), TERM_FIRST, TERM_LAST)
+
+
 # ---------------------------------------------------------------- exploration
 
 
@@ -313,6 +340,13 @@ def registry_enrolled_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.kv_enrolled_tenants(tables.registry_items(spark, data_dir))
 
 
+def registry_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenants that loads would lose or gain by switching to the key-value registry."""
+    return registry.migration_differences(
+        tables.tenant_registry(spark, data_dir), tables.registry_items(spark, data_dir), _items(spark, data_dir)
+    )
+
+
 def registry_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw item of the key-value registry export, to check that it can be read."""
     return registry.peek(tables.registry_items(spark, data_dir))
@@ -333,8 +367,15 @@ def reconcile_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_daily(stored, rebuilt, RECONCILE_START, RECONCILE_END)
 
 
+def daily_coverage_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and cost that a refresh of the default window adds to, removes from and changes in the daily coverage table."""
+    first, last = windows.day_window(None, None, TODAY)
+    refreshed = rollups.daily_coverage(_items(spark, data_dir), _enrolled(spark, data_dir), first, last)
+    return quality.refresh_changes(tables.stored_daily_coverage(spark, data_dir), refreshed, first, last)
+
+
 def approx_distinct_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct resources per tenant and billing month."""
+    """Distinct resources per tenant and billing month."""
     return quality.approx_distinct_resources(_items(spark, data_dir))
 
 
@@ -344,7 +385,7 @@ def restated_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per line-item id: its latest delivery, so restated and repeated rows count once."""
+    """One row per tenant, billing month and line-item id: its latest delivery, so restated and repeated rows count once."""
     return quality.current_line_items(_items(spark, data_dir))
 
 

@@ -1,8 +1,8 @@
 """Filters on usage days and billing months that reach the Parquet scan.
 
 A usage-day window is written as a half-open range on the raw timestamp, which
-Parquet can use for row-group skipping, plus the list of billing months it can
-touch, which prunes ``yearmonth`` partitions when the source is partitioned.
+is compared without a conversion per row, plus the list of billing months it
+can touch, which prunes ``yearmonth`` partitions when the source is partitioned.
 """
 
 from __future__ import annotations

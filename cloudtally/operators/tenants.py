@@ -5,10 +5,9 @@ Three forms are supported:
 - a literal list, applied as ``isin`` so Parquet and partition pruning see it;
 - comma-separated text, split without trimming; empty items match nothing and a
   repeated item adds no rows;
-- a DataFrame of ids (a registry), applied as a left semi-join. The id set is
-  broadcast only when a count shows it is below ``broadcast_limit`` rows;
-  larger sets take a shuffled semi-join, where adaptive execution splits a
-  skewed tenant.
+- a DataFrame of ids (a registry), applied as a left semi-join. Spark broadcasts
+  the ids if their size is below its threshold; larger sets take a shuffled
+  semi-join, where adaptive execution splits a skewed tenant.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest id set broadcast to every task (ids are short strings, so this is a few MB).
-DEFAULT_BROADCAST_LIMIT = 200_000
-
 
 def split_list(text: str | None) -> list[str]:
     """Items of comma-separated text, untrimmed, with empty and repeated items removed (order kept)."""
@@ -37,17 +33,9 @@ def keep_listed(df: DataFrame, tenants, column: str = "modelid") -> DataFrame:
     return df.where(F.col(column).isin(ids))
 
 
-def keep_registered(
-    df: DataFrame,
-    ids: DataFrame,
-    column: str = "modelid",
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+def keep_registered(df: DataFrame, ids: DataFrame, column: str = "modelid") -> DataFrame:
     """Rows whose tenant appears in ``ids`` (one column ``modelid``); a repeated id adds no rows."""
-    ids = ids.select(F.col("modelid").alias(column))
-    if ids.count() <= broadcast_limit:
-        ids = F.broadcast(ids)
-    return df.join(ids, on=column, how="left_semi")
+    return df.join(ids.select(F.col("modelid").alias(column)), on=column, how="left_semi")
 
 
 def restrict(df: DataFrame, tenants, column: str = "modelid") -> DataFrame:

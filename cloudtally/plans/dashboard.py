@@ -45,6 +45,34 @@ def cost_over_time(rows: DataFrame, interval: str = "week") -> DataFrame:
     return breakdown(rows, [("period", buckets[interval])])
 
 
+def breakdowns(rows: DataFrame) -> DataFrame:
+    """Every stacked chart at once: cost per billing account, interval, period, kind of breakdown and its value.
+
+    Rows are summed per day first, so repeating them for each breakdown, and
+    the daily sums for each interval, works on few rows.
+    """
+    kinds = {
+        "coverage": coverage_dashboard(),
+        "account": F.col("lineitem_usageaccountid"),
+        "zone": F.col("lineitem_availabilityzone"),
+        "instance_type": F.col("product_instancetype"),
+        "instance_family": F.when(is_instance_usage(), instance_family()),
+        "reservation_type": reservation_type(),
+        "tenancy": F.col("product_tenancy"),
+        "vpc": vpc(),
+    }
+    sums = [(name, name) for name, _ in COST_SUMS]
+    account = ("bill_payeraccountid", F.col("bill_payeraccountid"))
+    daily = breakdown(rows, [account, ("day", usage_day()), *kinds.items()])
+    split = daily.withColumn("part", F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in kinds])))
+    days = breakdown(split, [account, ("day", F.col("day")), ("breakdown", F.col("part.kind")), ("value", F.col("part.value"))], sums)
+    day = F.col("day")
+    intervals = {"day": day, "week": week_end(day), "month": month_start(day)}
+    spread = days.withColumn("at", F.explode(F.array(*[F.struct(F.lit(k).alias("interval"), v.alias("period")) for k, v in intervals.items()])))
+    dims = [account, ("interval", F.col("at.interval")), ("period", F.col("at.period"))]
+    return breakdown(spread, [*dims, ("breakdown", F.col("breakdown")), ("value", F.col("value"))], sums)
+
+
 def filter_costs(
     rows: DataFrame,
     accounts: Sequence[str] | None = None,
@@ -131,6 +159,7 @@ __all__ = [
     "compute_rows_of_year",
     "breakdown",
     "cost_over_time",
+    "breakdowns",
     "filter_costs",
     "filtered_daily_costs",
     "cost_by_account",

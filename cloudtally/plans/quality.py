@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloudtally import schemas
 from cloudtally.functions.calendar import month_key, usage_day
 
 
@@ -45,43 +48,54 @@ def reconcile_daily(stored: DataFrame, rebuilt: DataFrame, start: dt.date, end:
     )
 
 
-# Log2 of the sketch's register count: 2^14 registers give about 0.8% standard error, so 5% is over six of them.
-SKETCH_LG_K = 14
-# Groups whose sketch estimate is at most this are recounted exactly.
-EXACT_BELOW = 1000
+def approx_distinct_resources(items: DataFrame) -> DataFrame:
+    """Number of distinct resource ids per tenant and billing month, as a double.
+
+    Ids are made distinct first and then counted. Both steps combine rows per
+    task before their shuffle, so one scan is enough, no task holds all ids of
+    a large tenant, and the count is exact for groups of every size.
+    """
+    keys = ["modelid", "yearmonth"]
+    used = items.where(F.col("lineitem_resourceid") != "").select(*keys, "lineitem_resourceid").distinct()
+    return used.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("resource_count"))
 
 
-def approx_distinct_resources(items: DataFrame, exact_below: int = EXACT_BELOW, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Distinct resource ids per tenant and billing month, estimated with an HLL sketch.
+def refresh_changes(stored: DataFrame, refreshed: DataFrame, start: dt.date, end: dt.date, tolerance: float = 1e-6) -> DataFrame:
+    """Per day of a window: rollup rows and cost that a refresh adds, removes and changes.
 
-    Each task builds one compact binary sketch per group (``hll_sketch_agg``)
-    and sketches merge before the shuffle, so the cost does not grow with the
-    number of distinct ids. Groups whose estimate is small are recounted
-    exactly over their own rows (a bounded number of distinct ids per group),
-    which makes small counts exact while large ones keep the sketch.
+    Both sides have the daily coverage columns. Rows match on everything but
+    the measures, NULL equal to NULL; rows with equal keys count as one. A
+    grouped union compares both sides without a join.
     """
-    # Tenant and month are never NULL in line items; saying so up front gives both branches the same
-    # scan, so the sketch aggregate is computed once and its shuffle reused.
-    rows = items.where(
-        F.col("lineitem_resourceid").isNotNull()
-        & (F.col("lineitem_resourceid") != "")
-        & F.col("modelid").isNotNull()
-        & F.col("yearmonth").isNotNull()
-    ).select("modelid", "yearmonth", "lineitem_resourceid")
-    keys = ["modelid", "yearmonth"]
-    estimate = rows.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("lineitem_resourceid", lg_k)).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") <= exact_below).select(*keys)
-    exact = (
-        rows.join(small, on=keys, how="left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimate.join(exact, on=keys, how="left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("resource_count")
+    keys = [c for c in schemas.DAILY_COVERAGE.fieldNames() if c not in schemas.MEASURES]
+    sides = {"old": stored, "new": refreshed}
+    rows = [
+        df.where(F.col("lineitem_usagedate").between(F.lit(start), F.lit(end))).select(
+            *keys,
+            *[(F.coalesce(m, F.lit(0.0)) if side == name else F.lit(0.0)).alias(f"{name}_{m}") for name in sides for m in schemas.MEASURES],
+            *[F.lit(side == name).alias(f"in_{name}") for name in sides],
+        )
+        for side, df in sides.items()
+    ]
+    both = rows[0].union(rows[1]).groupBy(*keys).agg(
+        *[F.sum(f"{name}_{m}").alias(f"{name}_{m}") for name in sides for m in schemas.MEASURES],
+        *[F.max(f"in_{name}").alias(f"in_{name}") for name in sides],
     )
+    added, removed = ~F.col("in_old"), ~F.col("in_new")
+    differs = [F.abs(F.col(f"new_{m}") - F.col(f"old_{m}")) > tolerance for m in schemas.MEASURES]
+    changed = ~added & ~removed & functools.reduce(operator.or_, differs)
+    old, new = F.col("old_lineitem_unblendedcost"), F.col("new_lineitem_unblendedcost")
+    figures = {
+        "rows_added": (F.count, added, F.lit(1)),
+        "added_cost": (F.sum, added, new),
+        "rows_removed": (F.count, removed, F.lit(1)),
+        "removed_cost": (F.sum, removed, old),
+        "rows_changed": (F.count, changed, F.lit(1)),
+        "cost_change": (F.sum, changed, new - old),
+    }
+    daily = both.groupBy("lineitem_usagedate").agg(*[total(F.when(cond, value)).alias(n) for n, (total, cond, value) in figures.items()])
+    days = stored.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("lineitem_usagedate"))
+    return days.join(daily, "lineitem_usagedate", "left").na.fill(0)
 
 
 def restated_line_items(items: DataFrame) -> DataFrame:
@@ -97,8 +111,9 @@ def restated_line_items(items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         # Two or more distinct costs, without a distinct aggregate: the extremes differ.
         (F.min("lineitem_unblendedcost") != F.max("lineitem_unblendedcost")).alias("restated"),
-        F.max_by("lineitem_unblendedcost", "ingested_at").alias("latest_cost"),
-        F.min_by("lineitem_unblendedcost", "ingested_at").alias("first_cost"),
+        # Costs delivered at the same instant are put in order by amount, so row order never matters.
+        F.max_by("lineitem_unblendedcost", F.struct("ingested_at", "lineitem_unblendedcost")).alias("latest_cost"),
+        F.min_by("lineitem_unblendedcost", F.struct("ingested_at", "lineitem_unblendedcost")).alias("first_cost"),
     )
     repeated = per_id.where(F.col("copies") > 1)
     restated = F.coalesce(F.col("restated"), F.lit(False))
@@ -111,8 +126,9 @@ def restated_line_items(items: DataFrame) -> DataFrame:
 
 
 def current_line_items(items: DataFrame) -> DataFrame:
-    """The current state of each line item: one row per id, its latest delivery by ``ingested_at``.
+    """The current state of each line item: its latest delivery by ``ingested_at``.
 
+    An id is unique only within a tenant's billing month, so these three name a line item.
     Repeated deliveries are exact copies, and a restated row replaces its
     id's earlier cost, so reports over this view count every charge once at
     its latest cost. The latest row is picked with ``max`` over a struct in a
@@ -123,7 +139,7 @@ def current_line_items(items: DataFrame) -> DataFrame:
     columns = items.columns
     # Largest (ingested_at, whole row): the latest delivery, and among deliveries of the same instant the
     # greatest row, so the pick never depends on the order rows arrive in.
-    latest = items.groupBy("identity_lineitemid").agg(
+    latest = items.groupBy("modelid", "yearmonth", "identity_lineitemid").agg(
         F.max(F.struct(F.col("ingested_at").alias("_delivered"), *[F.col(c) for c in columns])).alias("row")
     )
     return latest.select(*[F.col("row").getField(c).alias(c) for c in columns])

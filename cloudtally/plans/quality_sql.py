@@ -33,8 +33,8 @@ RESTATED_LINE_ITEMS = """
 WITH per_id AS (
   SELECT modelid, yearmonth, identity_lineitemid, COUNT(*) AS copies,
     COUNT(DISTINCT lineitem_unblendedcost) AS costs,
-    arg_max(lineitem_unblendedcost, ingested_at) AS latest_cost,
-    arg_min(lineitem_unblendedcost, ingested_at) AS first_cost
+    arg_max(lineitem_unblendedcost, (ingested_at, lineitem_unblendedcost)) AS latest_cost,
+    arg_min(lineitem_unblendedcost, (ingested_at, lineitem_unblendedcost)) AS first_cost
   FROM cur_line_items GROUP BY 1, 2, 3)
 SELECT modelid, yearmonth, COUNT(*) AS repeated_ids, SUM(copies - 1) AS extra_rows,
   COUNT(*) FILTER (WHERE costs > 1) AS restated_ids,
@@ -50,7 +50,7 @@ def _current_line_items() -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in names)
     return f"""
 SELECT {", ".join(names)} FROM (
-  SELECT *, row_number() OVER (PARTITION BY identity_lineitemid ORDER BY ingested_at DESC NULLS LAST, {order}) AS pick
+  SELECT *, row_number() OVER (PARTITION BY modelid, yearmonth, identity_lineitemid ORDER BY ingested_at DESC NULLS LAST, {order}) AS pick
   FROM cur_line_items)
 WHERE pick = 1
 """

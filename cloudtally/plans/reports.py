@@ -224,7 +224,8 @@ def daily_discounts(
 
     Reads line items as the daily rollup holds them: billed in their usage
     month, customer-borne, for the listed tenants and (unless ``product`` is
-    empty) one product code.
+    empty) one product code. Pass ``items`` of enrolled tenants only, as the
+    rollup does.
     """
     first, last = dt.date.fromisoformat(start), resolve_end_date(end, today)
     rows = periods.daily_scope(items, first, last).where(P.is_customer_cost())
@@ -275,14 +276,18 @@ USAGE_CHARGES = ("Usage", "DiscountedUsage", "SavingsPlanCoveredUsage")
 
 
 def commitment_coverage(items: DataFrame, year_prefix: str, tenants) -> DataFrame:
-    """Share of compute usage, at public on-demand prices, covered by reservations and savings plans.
+    """Share of instance usage, at public on-demand prices, covered by reservations and savings plans.
+
+    Storage, data transfer and other usage that no commitment can cover is left out.
 
     Per tenant and billing month of a year: the on-demand-equivalent cost of
     usage covered by a reservation (``DiscountedUsage``), by a savings plan
     (``SavingsPlanCoveredUsage``), run as Spot, and run on demand, plus the
     covered share. A month without priced usage has a NULL rate.
     """
-    rows = compute_rows_of_year(items, year_prefix, tenants).where(F.col("lineitem_lineitemtype").isin(*USAGE_CHARGES))
+    rows = compute_rows_of_year(items, year_prefix, tenants).where(
+        F.col("lineitem_lineitemtype").isin(*USAGE_CHARGES) & P.is_instance_usage()
+    )
     charge, usage = F.col("lineitem_lineitemtype"), F.col("lineitem_usagetype")
     price = F.col("pricing_publicondemandcost")
     bucket = (

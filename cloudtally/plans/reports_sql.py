@@ -110,6 +110,7 @@ SELECT modelid, {_DAY} AS date, lineitem_productcode,
 FROM cur_line_items
 WHERE {_DAY} BETWEEN DATE '2025-05-01' AND DATE '2025-05-31'
   AND yearmonth = strftime({_DAY}, '%Y%m')
+  AND modelid IN (SELECT model_id FROM tenant_registry WHERE is_enrolled)
   AND modelid IN {_TENANTS} AND cost_allocation = 'Customer' AND lineitem_productcode = 'AmazonEC2'
 GROUP BY 1, 2, 3 ORDER BY date
 """
@@ -132,7 +133,8 @@ WITH b AS (
          WHEN lineitem_lineitemtype = 'SavingsPlanCoveredUsage' THEN 'savings_plan'
          WHEN contains(lineitem_usagetype, 'SpotUsage') THEN 'spot' ELSE 'on_demand' END AS bucket
   FROM cur_line_items
-  WHERE {_COMPUTE_YEAR} AND lineitem_lineitemtype IN ('Usage', 'DiscountedUsage', 'SavingsPlanCoveredUsage')),
+  WHERE {_COMPUTE_YEAR} AND lineitem_lineitemtype IN ('Usage', 'DiscountedUsage', 'SavingsPlanCoveredUsage')
+    AND (contains(lineitem_usagetype, 'BoxUsage:') OR contains(lineitem_usagetype, 'SpotUsage:') OR contains(lineitem_usagetype, 'HeavyUsage:'))),
 s AS (
   SELECT modelid, yearmonth,
     coalesce(SUM(price) FILTER (WHERE bucket = 'reserved'), 0.0) AS reserved_cost,
@@ -166,6 +168,4 @@ SELECT modelid, yearmonth, commitment_type, commitment_id,
 FROM r GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4
 """
 
-DAILY_DISCOUNT_REPORT_FROM_ROLLUP = DAILY_DISCOUNT_REPORT.replace(
-    "AND modelid IN ", "AND modelid IN (SELECT model_id FROM tenant_registry WHERE is_enrolled) AND modelid IN "
-)
+DAILY_DISCOUNT_REPORT_FROM_ROLLUP = DAILY_DISCOUNT_REPORT

@@ -83,6 +83,15 @@ REGISTRY_ITEM = StructType([
 REGISTRY_ITEMS = StructType([StructField("export_seq", LongType()), StructField("item", REGISTRY_ITEM)])
 
 
+COMMITMENT_PURCHASES = StructType(
+    [StructField("purchase_id", LongType())]
+    + [StructField(c, S) for c in ("commitment_id", "modelid", "commitment_type", "payment_option")]
+    + [StructField(c, DateType()) for c in ("term_start", "term_end")]
+    + [StructField(c, D) for c in ("upfront_amount", "hourly_amount")]
+    + [StructField("purchased_at", TS)]
+)
+
+
 def _struct(spec: list[tuple[str, object]]) -> StructType:
     return StructType([StructField(n, t) for n, t in spec])
 

@@ -85,8 +85,23 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, creating the target's parent; raises if the file system refuses."""
+    fs, source_path = _fs(spark, source)
+    _, target_path = _fs(spark, target)
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(source_path, target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def list_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Folders below ``path`` that match a glob pattern; none if there are none."""
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/{pattern}")
+    return [str(s.getPath().toString()) for s in fs.globStatus(hpath) or [] if s.isDirectory()]
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "is_dir", "touch", "delete_path", "unique_name", "DEFAULT_CONF"]
+__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "is_dir", "touch", "delete_path", "move_path", "list_folders", "unique_name", "DEFAULT_CONF"]

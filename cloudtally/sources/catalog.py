@@ -1,16 +1,14 @@
 """Partitioned Parquet tables in the session catalog: declare, append, replace periods.
 
 Rollup tables are external Parquet tables partitioned by billing month (and
-usage day) and tenant. Period replacement uses static partition overwrite:
-``INSERT OVERWRITE ... PARTITION (yearmonth = m [, lineitem_usagedate = d], modelid)``
-removes every tenant's rows of that period and writes the new ones, and it
-does so even when the new input is empty.
+usage day) and tenant. Replacing periods moves their folders aside, writes the
+new rows in one job and puts the folders back if anything fails, so a table
+never stays half replaced.
 """
 
 from __future__ import annotations
 
 import contextlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -125,10 +123,6 @@ def overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(key, previous)
 
 
-def static_overwrite_mode(spark: SparkSession):
-    return overwrite_mode(spark, "static")
-
-
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Replace exactly the full partitions present in ``rows`` (dynamic overwrite); other partitions stay."""
     cols = table_columns(spark, table)
@@ -137,35 +131,97 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None
         rows.select(*cols).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
 
 
-def overwrite_period(spark: SparkSession, table: str, period: dict, rows: DataFrame) -> None:
-    """Replace every row of one period (a prefix of the partition columns) by ``rows``.
+def location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's partitions."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return details["data_type"].rstrip("/")
+
+
+# Folders that hold replaced periods, while their replacement runs and after it has succeeded. Readers skip
+# names that start with an underscore.
+_ASIDE, _OBSOLETE, _PARTIAL = "_replaced-", "_obsolete-", "_partial-"
+
+
+def _folder(period: dict) -> str:
+    return "/".join(f"{c}={v}" for c, v in period.items())
 
-    ``rows`` may be empty, which clears the period. Call inside
-    ``static_overwrite_mode``.
-    """
-    cols = table_columns(spark, table)
-    parts = _partition_columns(spark, table)
-    fixed = [p for p in parts if p in period]
-    if fixed != parts[: len(fixed)]:
-        raise ValueError(f"fixed partition columns must be a prefix of {parts}, got {list(period)}")
-    dynamic = [p for p in parts if p not in period]
-    spec = ", ".join([f"{p} = {_quote(period[p])}" for p in fixed] + dynamic)
-    view = f"_period_rows_{uuid.uuid4().hex[:10]}"
-    rows.createOrReplaceTempView(view)
-    try:
-        select_cols = ", ".join(f"`{c}`" for c in cols if c not in period)
-        hint = f"/*+ REBALANCE({', '.join(dynamic)}) */ " if dynamic else ""
-        with _parallel_write(spark):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {hint}{select_cols} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
 
+def _forget_partitions(spark: SparkSession, table: str, found: list[dict]) -> None:
+    """Remove partitions from the catalog; their files are not touched, since the tables are external."""
+    specs = [f"PARTITION ({', '.join(f'{c} = {_quote(v)}' for c, v in spec.items())})" for spec in found]
+    with contextlib.suppress(AnalysisException):  # the session does not keep this table's partitions in the catalog
+        for i in range(0, len(specs), 1000):
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs[i : i + 1000])}")
 
-def partitions(spark: SparkSession, table: str, months: list[str] | None = None) -> DataFrame:
+
+def _register_partitions(spark: SparkSession, table: str) -> None:
+    with contextlib.suppress(AnalysisException):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
+def restore_replaced(spark: SparkSession, table: str) -> bool:
+    """Put back periods that an interrupted run left aside; what it had written for them is kept in a hidden folder."""
+    root = location(spark, table)
+    left = session.list_folders(spark, root, f"{_ASIDE}*")
+    depth = len(_partition_columns(spark, table)) - 1
+    for aside in left:
+        for folder in session.list_folders(spark, aside, "/".join(["*"] * depth)):
+            period = "/".join(folder.split("/")[-depth:])
+            if session.path_exists(spark, f"{root}/{period}"):
+                session.move_path(spark, f"{root}/{period}", f"{root}/{session.unique_name(_PARTIAL)}/{period}")
+            session.move_path(spark, folder, f"{root}/{period}")
+        session.move_path(spark, aside, f"{root}/{session.unique_name(_OBSOLETE)}")
+    if left:
+        _register_partitions(spark, table)
+    return bool(left)
+
+
+def replace_periods(spark: SparkSession, table: str, existing: DataFrame, rows: DataFrame | None) -> None:
+    """Replace the periods of the ``existing`` partitions, for all tenants, by ``rows`` (none: clear them).
+
+    A period is everything but the last partition column. Either the table
+    ends with exactly ``rows`` in these periods and in those of ``rows``, or it
+    stays as it was and the error is raised.
+    """
+    root, columns = location(spark, table), _partition_columns(spark, table)[:-1]
+    # Listed before anything moves, since a table that the catalog does not track is listed from its files.
+    found = [r.asDict() for r in existing.collect()]
+    new = [] if rows is None else [r.asDict() for r in rows.select(*columns).distinct().collect()]
+    folders = sorted({_folder({c: spec[c] for c in columns}) for spec in [*found, *new]})
+    run = session.unique_name("run")
+    moved: list[str] = []
+    try:
+        for folder in folders:
+            if session.path_exists(spark, f"{root}/{folder}"):
+                session.move_path(spark, f"{root}/{folder}", f"{root}/{_ASIDE}{run}/{folder}")
+                moved.append(folder)
+        _forget_partitions(spark, table, found)
+        if rows is not None:
+            append(spark, rows, table)
+        spark.catalog.refreshTable(table)
+    except BaseException:
+        for folder in folders:
+            # Every folder that stood here was moved aside, so this one comes from the failed write.
+            if session.path_exists(spark, f"{root}/{folder}"):
+                session.delete_path(spark, f"{root}/{folder}")
+        for folder in moved:
+            session.move_path(spark, f"{root}/{_ASIDE}{run}/{folder}", f"{root}/{folder}")
+        if moved:
+            session.delete_path(spark, f"{root}/{_ASIDE}{run}")
+        _register_partitions(spark, table)
+        raise
+    if moved:
+        # Renamed first, so that a run interrupted while deleting is not taken for one that failed.
+        session.move_path(spark, f"{root}/{_ASIDE}{run}", f"{root}/{_OBSOLETE}{run}")
+        session.delete_path(spark, f"{root}/{_OBSOLETE}{run}")
+
+
+def partitions(spark: SparkSession, table: str, values: list | None = None, column: str = "yearmonth") -> DataFrame:
     """The table's partitions as typed columns, read from the catalog without opening any data file.
 
-    ``months`` limits the listing to those ``yearmonth`` prefixes, so its size
-    follows the window, not the table.
+    ``values`` limits the listing to those values of one partition column, so
+    its size follows the window, not the table.
     """
     parts = _partition_columns(spark, table)
     types = {f.name: f.dataType for f in spark.table(table).schema.fields}
@@ -178,15 +234,15 @@ def partitions(spark: SparkSession, table: str, months: list[str] | None = None)
         value = F.when(raw == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).when(raw.contains("%"), decoded).otherwise(raw)
         cols.append(value.cast(types[p]).alias(p))
     try:
-        if months is None:
+        if values is None:
             listings = [spark.sql(f"SHOW PARTITIONS {table}")]
         else:
-            listings = [spark.sql(f"SHOW PARTITIONS {table} PARTITION (yearmonth = {_quote(m)})") for m in months]
+            listings = [spark.sql(f"SHOW PARTITIONS {table} PARTITION ({column} = {_quote(v)})") for v in values]
     except AnalysisException:
         # The session does not keep this table's partitions in the catalog: list them from the files.
         scan = spark.table(table)
-        if months is not None:
-            scan = scan.where(F.col("yearmonth").isin(list(months)))
+        if values is not None:
+            scan = scan.where(F.col(column).isin(list(values)))
         return scan.select(*parts).distinct()
     if not listings:
         return spark.createDataFrame([], spark.table(table).select(*parts).schema)
@@ -194,7 +250,3 @@ def partitions(spark: SparkSession, table: str, months: list[str] | None = None)
     for more in listings[1:]:
         listing = listing.unionByName(more)
     return listing.select(*cols)
-
-
-def empty_rows(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], spark.table(table).schema)

@@ -66,6 +66,34 @@ def kv_enrolled_ids(items: DataFrame) -> DataFrame:
     return _kv_text_ids(items, enrolled_only=True).select(F.col("model_id").alias("modelid")).distinct()
 
 
+def migration_differences(registry: DataFrame, export: DataFrame, items: DataFrame) -> DataFrame:
+    """Tenants enrolled in only one of the two registries, with their line items and cost."""
+    text_id = _kv_text_id()
+    sides = [
+        registry.select(F.col("model_id").alias("modelid"), F.lit("relational").alias("side"), F.col("is_enrolled").alias("enrolled")),
+        export.select(text_id.alias("modelid"), F.lit("key-value").alias("side"), F.col("item.is_enrolled.BOOL").alias("enrolled")),
+    ]
+    known, enrolled = {}, {}
+    for side in ("relational", "key-value"):
+        here = F.col("side") == side
+        known[side] = F.coalesce(F.max(here), F.lit(False))
+        enrolled[side] = F.coalesce(F.max(here & F.col("enrolled")), F.lit(False))
+    ids = sides[0].union(sides[1]).where("modelid != ''").groupBy("modelid").agg(
+        enrolled["relational"].alias("relational"),
+        enrolled["key-value"].alias("key_value"),
+        (known["relational"] & known["key-value"]).alias("in_both"),
+    )
+    different = ids.where(F.col("relational") != F.col("key_value"))
+    cost = items.groupBy("modelid").agg(F.count(F.lit(1)).alias("line_items"), F.sum("lineitem_unblendedcost").alias("unblended_cost"))
+    return different.join(cost, "modelid", "left").select(
+        "modelid",
+        F.when(F.col("relational"), "relational").otherwise("key-value").alias("enrolled_in"),
+        F.when(F.col("in_both"), "not enrolled").otherwise("missing").alias("other_registry"),
+        F.coalesce("line_items", F.lit(0)).alias("line_items"),
+        F.coalesce("unblended_cost", F.lit(0.0)).alias("unblended_cost"),
+    )
+
+
 def peek(items: DataFrame) -> DataFrame:
     """One raw item of the export, to check that it can be read."""
     return items.select("export_seq", "item").limit(1)

@@ -18,6 +18,7 @@ TENANT_REGISTRY = "tenant_registry"
 REGISTRY_ITEMS = "registry_items"
 STORED_DAILY_COVERAGE = "stored_daily_coverage"
 STORED_MONTHLY_SUMMARY = "stored_monthly_summary"
+COMMITMENT_PURCHASES = "commitment_purchases"
 
 SCHEMAS = {
     LINE_ITEMS: schemas.LINE_ITEMS,
@@ -25,6 +26,7 @@ SCHEMAS = {
     REGISTRY_ITEMS: schemas.REGISTRY_ITEMS,
     STORED_DAILY_COVERAGE: schemas.DAILY_COVERAGE,
     STORED_MONTHLY_SUMMARY: schemas.MONTHLY_SUMMARY,
+    COMMITMENT_PURCHASES: schemas.COMMITMENT_PURCHASES,
 }
 
 
@@ -57,6 +59,10 @@ def stored_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORED_MONTHLY_SUMMARY)
 
 
+def commitment_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, COMMITMENT_PURCHASES)
+
+
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Register every table of a data folder as a temporary view under its own name, for SQL users.
 

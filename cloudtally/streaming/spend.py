@@ -19,8 +19,8 @@ from cloudtally.streaming.merge import merge_partial_sums
 KEYS = ["modelid", "usage_day"]
 SUMS = ["line_count", "unblended_cost", "effective_cost"]
 SCHEMA = "modelid string, line_count bigint, unblended_cost double, effective_cost double, usage_day date"
-# Files read per micro-batch; bounds the work of one batch.
-FILES_PER_BATCH = 64
+# Input read per micro-batch. Each batch rewrites the days it touches, so a backlog of small files should take few.
+BYTES_PER_BATCH = 16 << 30
 
 
 def partial_spend(rows: DataFrame) -> DataFrame:
@@ -44,13 +44,13 @@ def start(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     file_pattern: str = "*.parquet",
 ) -> StreamingQuery:
     """Start the stream from Parquet files under ``source_path`` into ``table``; progress lives in ``checkpoint``."""
     stream = (
         spark.readStream.schema(schemas.LINE_ITEMS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("pathGlobFilter", file_pattern)
         .parquet(source_dir)
         .select("modelid", "lineitem_usagestartdate", "lineitem_unblendedcost", "effective_cost")

@@ -74,6 +74,14 @@ def test_current_line_items_brute_force(spark):
     assert got == {"hot": 1.5, "tie": 3.0, "one": 4.0}
 
 
+def test_current_line_items_keep_equal_ids_of_other_tenants_and_months(spark):
+    from cloudtally.plans.quality import current_line_items
+    from tests.builders import line_items
+
+    rows = [{"identity_lineitemid": "a", "modelid": t, "yearmonth": m} for t in ("t1", "t2") for m in ("202504", "202505")]
+    assert current_line_items(line_items(spark, rows * 2)).count() == 4
+
+
 def test_spot_operation_counts_add_up(spark):
     from pyspark.sql import functions as F
 

@@ -114,6 +114,54 @@ def test_failed_build_leaves_table_unchanged(spark):
     assert _rows(spark.table(table)) == before
 
 
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_failed_write_puts_every_period_back(spark, monkeypatch, when):
+    items, enrolled = _items(spark), _enrolled(spark)
+    table = _table(spark, "daily_coverage", _seed(spark))
+    before = _rows(spark.table(table))
+    write = catalog.append
+
+    def failing(*args):
+        if when == "after":
+            write(*args)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(catalog, "append", failing)
+    with pytest.raises(OSError):
+        refresh.refresh_days(spark, table, lambda a, b: rollups.daily_coverage(items, enrolled, a, b), today=TODAY)
+    assert _rows(spark.table(table)) == before
+    monkeypatch.setattr(catalog, "append", write)
+    refresh.refresh_days(spark, table, lambda a, b: rollups.daily_coverage(items, enrolled, a, b), today=TODAY)
+    assert spark.table(table).where("modelid = 't3' AND lineitem_usagedate = DATE'2025-06-01'").count() == 0
+
+
+def test_next_run_restores_what_an_interrupted_one_left_aside(spark):
+    table = _table(spark, "daily_coverage", _seed(spark))
+    before = _rows(spark.table(table))
+    root = catalog.location(spark, table)
+    period = "yearmonth=202506/lineitem_usagedate=2025-06-05"
+    session.move_path(spark, f"{root}/{period}", f"{root}/_replaced-x/{period}")
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == len(before) - 1
+    assert catalog.restore_replaced(spark, table)
+    assert _rows(spark.table(table)) == before
+    assert not catalog.restore_replaced(spark, table)
+
+
+def test_days_are_cleared_whatever_month_they_are_filed_under(spark):
+    seed = _seed(spark)
+    misfiled = seed.where("modelid = 't3'").limit(1).withColumn("yearmonth", F.lit("202504")).withColumn("lineitem_usagedate", F.lit(dt.date(2025, 6, 1)))
+    items, enrolled = _items(spark), _enrolled(spark)
+    for clear in ("refresh", "purge"):
+        table = _table(spark, "daily_coverage", seed.unionByName(misfiled))
+        if clear == "refresh":
+            refresh.refresh_days(spark, table, lambda a, b: rollups.daily_coverage(items, enrolled, a, b), today=TODAY)
+        else:
+            refresh.purge_days(spark, table, "2025-06-01", "2025-06-01", TODAY)
+        assert spark.table(table).where("yearmonth = '202504'").count() == 0
+        assert spark.table(table).where("lineitem_usagedate = DATE'2025-05-01'").count() == 1
+
+
 def test_reversed_day_window_fails_before_writing(spark):
     table = _table(spark, "daily_coverage", _seed(spark))
     before = _rows(spark.table(table))

@@ -212,9 +212,11 @@ def test_vpc_tag(spark):
         {"resourcetags": '["user_vpc"]'},
         {"resourcetags": "not json"},
         {"resourcetags": '{"User_vpc":"vpc-2"}'},
+        {"resourcetags": '\n\t {"user_vpc":"vpc-3"}\n'},
+        {"resourcetags": '{"user_vpc":"vpc-4"} and more'},
     ]
     got = [r[0] for r in line_items(spark, rows).select(tags.vpc()).collect()]
-    assert got == ["vpc-1", "vpc-é", None, None, None, None, None, None]
+    assert got == ["vpc-1", "vpc-é", None, None, None, None, None, None, "vpc-3", None]
 
 
 def test_labels_are_built_in_expressions(spark):

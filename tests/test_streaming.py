@@ -66,9 +66,9 @@ def test_daily_spend_survives_restart(spark):
     spend.create_spend_table(spark, name, session.scratch_path(spark, "tables", name))
     checkpoint = session.scratch_path(spark, "streams", name)
     _drop_files(spark, source, BATCHES[:2], 0)
-    spend.start(spark, source, name, checkpoint, files_per_batch=1).awaitTermination()
+    spend.start(spark, source, name, checkpoint, bytes_per_batch=1).awaitTermination()
     _drop_files(spark, source, BATCHES[2:], 2)
-    spend.start(spark, source, name, checkpoint, files_per_batch=1).awaitTermination()
+    spend.start(spark, source, name, checkpoint, bytes_per_batch=1).awaitTermination()
 
     everything = line_items(spark, [r for b in BATCHES for r in b])
     expected = [tuple(r) for r in spend.partial_spend(everything).select("modelid", "usage_day", *spend.SUMS).collect()]
@@ -97,9 +97,9 @@ def test_coverage_upsert_equals_batch_rollup(spark):
     catalog.create_table(spark, name, schema, parts, session.scratch_path(spark, "tables", name))
     checkpoint = session.scratch_path(spark, "streams", name)
     _drop_files(spark, source, BATCHES[:3], 0)
-    coverage_upsert.start(spark, source, enrolled, name, checkpoint, files_per_batch=2).awaitTermination()
+    coverage_upsert.start(spark, source, enrolled, name, checkpoint, bytes_per_batch=1).awaitTermination()
     _drop_files(spark, source, BATCHES[3:], 3)
-    coverage_upsert.start(spark, source, enrolled, name, checkpoint, files_per_batch=2).awaitTermination()
+    coverage_upsert.start(spark, source, enrolled, name, checkpoint, bytes_per_batch=1).awaitTermination()
 
     everything = line_items(spark, [r for b in BATCHES for r in b])
     expected = rollups.daily_coverage(everything, enrolled, dt.date(2025, 1, 1), dt.date(2025, 12, 31))
