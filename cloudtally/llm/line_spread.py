@@ -22,7 +22,7 @@ MARGIN = 0.26
 
 def line_hash(line: Column) -> Column:
     """What identifies a line: its text without white space around it; null for a blank line."""
-    bare = F.regexp_replace(line, r"^[ \t-\r]+|[ \t-\r]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
