@@ -16,7 +16,8 @@ def tag_value(key: str, tags_col: str = "resourcetags") -> Column:
     """
     tags = F.col(tags_col)
     value = F.get_json_object(tags, f"$.{key}")
-    is_object = tags.rlike(r"(?s)^\s*\{.*\}\s*$")
+    bare = F.btrim(tags, F.lit(" \t\r\n"))
+    is_object = bare.startswith("{") & bare.endswith("}")
     return F.when(is_object, value)
 
 
