@@ -75,14 +75,19 @@ def describe(pages: Sequence[Sequence[Block]], hidden: Sequence[bool] | None = N
                 (label == 1, label == 0, linked, np.log1p(len(words)) / 5, text[-1] in ".!?", at / len(page), (len(page) - at) / len(page))
             )
             row += 1
-    paths = np.bincount(np.array(path_rows, dtype=np.int64) * PATH_BUCKETS + path_buckets, minlength=row * PATH_BUCKETS) if path_rows else np.zeros(row * PATH_BUCKETS)
-    words = np.bincount(np.array(word_rows, dtype=np.int64) * WORD_BUCKETS + word_buckets, minlength=row * WORD_BUCKETS).reshape(row, WORD_BUCKETS)
+    paths, words = tally(path_rows, path_buckets, row, PATH_BUCKETS), tally(word_rows, word_buckets, row, WORD_BUCKETS)
     shares = words / np.maximum(1, words.sum(axis=1, keepdims=True))
-    return np.concatenate([paths.reshape(row, PATH_BUCKETS) > 0, shares, np.array(figures)], axis=1).astype(np.float32)
+    return np.concatenate([paths > 0, shares, np.array(figures)], axis=1).astype(np.float32)
+
+
+def tally(rows: list[int], buckets: list[int], height: int, width: int) -> np.ndarray:
+    """How often each bucket occurs in each row."""
+    places = np.array(rows, dtype=np.int64) * width + np.array(buckets, dtype=np.int64)
+    return np.bincount(places, minlength=height * width).reshape(height, width)
 
 
 def train_labeller(pages: Sequence[str | None], seed: int = SEED) -> BlockLabeller:
-    """Train on pages whose markup labels at least some blocks; without any, the labeller stays untrained."""
+    """Train on pages whose markup labels at least some blocks; without any, the labeller keeps every block."""
     rng = np.random.default_rng(seed)
     examples = []
     for number, html in enumerate(pages):
@@ -96,6 +101,8 @@ def train_labeller(pages: Sequence[str | None], seed: int = SEED) -> BlockLabell
     labeller = BlockLabeller(PATH_BUCKETS + WORD_BUCKETS + FIGURES)
     if examples:
         labeller.train(examples)
+    else:
+        labeller.score[:], labeller.constant[:] = 0, 1
     return labeller
 
 

@@ -66,6 +66,11 @@ def test_extraction(spark):
     assert html_extraction.extract_text(pages.limit(0)).count() == 0
 
 
+def test_pages_without_any_names_are_kept_whole():
+    labeller = html_extraction.train_labeller(["<p>One</p><p>Two</p>", None])
+    assert html_extraction.main_texts(labeller, ["<p>One</p><div>Two</div>", ""]) == ["One\nTwo", ""]
+
+
 def test_labeller_works_without_names():
     labeller = html_extraction.train_labeller([page(i)[0] for i in range(200)])
     unseen = [page(i, plain=True) for i in range(300, 340)]
