@@ -110,8 +110,6 @@ def commitment_terms(purchases: DataFrame, items: DataFrame, first: str, last: s
         .groupBy("modelid", commitment.alias("commitment_id"), month_key(usage_day()).alias("month"))
         .agg(F.sum(cost).alias("used_cost"))
     )
-    return (
-        committed.join(used, keys, "left")
-        .withColumn("used_cost", F.coalesce("used_cost", zero))
-        .select(*keys, "committed_cost", "used_cost", F.when(F.col("committed_cost") != 0, F.col("used_cost") / F.col("committed_cost")).alias("utilization"))
-    )
+    both = committed.join(used, keys, "left").withColumn("used_cost", F.coalesce("used_cost", zero))
+    utilization = F.when(F.col("committed_cost") != 0, F.col("used_cost") / F.col("committed_cost"))
+    return both.select(*keys, "committed_cost", "used_cost", utilization.alias("utilization"))
