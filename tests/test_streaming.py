@@ -11,6 +11,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from cloudtally import session
@@ -88,6 +89,25 @@ def test_replayed_batch_is_applied_once(spark):
     assert got == [("t1", 1), ("t2", 1)]
 
 
+def test_batch_stopped_between_staging_and_table_write_is_replayed(spark, monkeypatch):
+    name = session.unique_name("test_spend_stopped")
+    spend.create_spend_table(spark, name, session.scratch_path(spark, "tables", name))
+    staging = session.scratch_path(spark, "streams", name)
+    first, second = (spend.partial_spend(line_items(spark, BATCHES[0])) for _ in range(2))
+    merge_partial_sums(spark, first, 0, name, spend.KEYS, spend.SUMS, ["usage_day"], staging)
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "replace_partitions", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merge_partial_sums(spark, second, 1, name, spend.KEYS, spend.SUMS, ["usage_day"], staging)
+    for _ in range(2):
+        merge_partial_sums(spark, second, 1, name, spend.KEYS, spend.SUMS, ["usage_day"], staging)
+    assert sorted((r.modelid, r.line_count) for r in spark.table(name).collect()) == [("t1", 2), ("t2", 2)]
+
+
 def test_coverage_upsert_equals_batch_rollup(spark):
     source = _source_dir(spark)
     reg = make_registry(spark, [("t1", True), ("t3", True), ("t3", True), ("t2", False)])
