@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudtally.llm import decontamination, mixing, quality_classifier, sharding, simhash
-from cloudtally.llm.corpus import read, stored
+from cloudtally.llm.corpus import read, read_if_present, stored
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    return quality_classifier.keep_good(docs)
+    return quality_classifier.keep_good(docs, read_if_present(spark, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -75,6 +75,31 @@ def test_classifier_accuracy(spark):
     assert len(good - kept) <= 3
 
 
+def test_abuse_in_a_language_without_a_word_list(spark):
+    """Invented words stand for insults in an invented language, marked by its frequent word "und"; half is judged."""
+    texts = {}
+    for i in range(600):
+        words = prose(i, 100).split()
+        words[::10] = ["und"] * 10
+        if i % 5 == 0:
+            words[5::20] = [f"grumpf{end}" for end in ("a", "el", "ix", "o", "ung")]
+        texts[i] = " ".join(words)
+    docs = documents(spark, texts)
+    judged = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    kept = {r["doc_id"] for r in quality_classifier.keep_good(docs, judged).collect()}
+    unjudged = range(300, 600)
+    assert sum(i in kept for i in unjudged if i % 5 == 0) <= 2
+    assert sum(i not in kept for i in unjudged if i % 5) <= 5
+
+
+def test_insult_list_abstains_on_other_languages():
+    none = quality_classifier.Evidence()
+    votes_on = lambda text: {v(quality_classifier.describe(text.encode(), none)[1]) for v in quality_classifier.LABELLERS["free_of_abuse"]}
+    assert votes_on("the house of the people is old") == {1, None}
+    assert votes_on("das Haus und der Garten") == votes_on("дом и сад") == {None}
+    assert votes_on("das ist ein idiot und ein moron") == {0, None}
+
+
 def test_classifier_on_odd_rows(spark):
     docs = odd_documents(spark, "scores", "kept")
     assert quality_classifier.keep_good(docs).columns == docs.columns
