@@ -10,11 +10,14 @@ pages whose own markup says what a block is: elements and class names such as
 ``nav``, ``footer`` or ``comments`` against ``article`` or ``main``. In half of
 the sample these names are hidden, so that it also learns to tell blocks apart
 by their words, links, lengths and neighbours, as it must on pages without them.
+Names of elements around the whole article, such as a form around everything,
+say nothing about the blocks inside and are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from os.path import commonprefix
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +37,7 @@ SEED = 41
 PAGES_AT_ONCE = 500
 PATH_BUCKETS = 48
 WORD_BUCKETS = 32
-FIGURES = 7
+FIGURES = 5
 KEEP_FROM = 0.5
 
 # Names of elements, classes and roles that hold no article text.
@@ -57,23 +60,40 @@ def markup_label(path: Sequence[str]) -> float:
     return 1.0 if inside else np.nan
 
 
+def around_article(page: Sequence[Block]) -> tuple[str, ...]:
+    """The start of the path that all blocks with an article's name share before that name.
+
+    Without such names, all blocks of the page count. Elements with less than
+    half of the page's text do not hold the article.
+    """
+    before = [b.path[: next(i for i, n in enumerate(b.path) if n in ARTICLE)] for b in page if not ARTICLE.isdisjoint(b.path)]
+    shared = tuple(commonprefix(before or [b.path for b in page]))
+    total = sum(len(b.text) for b in page)
+    while shared and 2 * sum(len(b.text) for b in page if b.path[: len(shared)] == shared) < total:
+        shared = shared[:-1]
+    return shared
+
+
+def own_paths(page: Sequence[Block]) -> list[tuple[str, ...]]:
+    """The blocks' paths without the names around the whole article."""
+    shared = around_article(page)
+    return [b.path[len(shared) :] if b.path[: len(shared)] == shared else b.path for b in page]
+
+
 def describe(pages: Sequence[Sequence[Block]], hidden: Sequence[bool] | None = None) -> np.ndarray:
     """One feature row per block of all pages; where ``hidden``, telling names on paths are left out."""
     path_rows, path_buckets, word_rows, word_buckets, figures = [], [], [], [], []
     row = 0
     for number, page in enumerate(pages):
         hide = hidden is not None and hidden[number]
-        for at, (text, path, linked) in enumerate(page):
-            label = np.nan if hide else markup_label(path)
+        for at, ((text, _, linked), path) in enumerate(zip(page, own_paths(page), strict=True)):
             names = [n for n in path if n not in FURNITURE and n not in ARTICLE and n != "header"] if hide else path
             path_buckets += [crc32(n.encode()) % PATH_BUCKETS for n in names]
             path_rows += [row] * len(names)
             words = text.split(" ")
             word_buckets += [crc32(w.encode()) % WORD_BUCKETS for w in words]
             word_rows += [row] * len(words)
-            figures.append(
-                (label == 1, label == 0, linked, np.log1p(len(words)) / 5, text[-1] in ".!?", at / len(page), (len(page) - at) / len(page))
-            )
+            figures.append((linked, np.log1p(len(words)) / 5, text[-1] in ".!?", at / len(page), (len(page) - at) / len(page)))
             row += 1
     paths, words = tally(path_rows, path_buckets, row, PATH_BUCKETS), tally(word_rows, word_buckets, row, WORD_BUCKETS)
     shares = words / np.maximum(1, words.sum(axis=1, keepdims=True))
@@ -92,7 +112,7 @@ def train_labeller(pages: Sequence[str | None], seed: int = SEED) -> BlockLabell
     examples = []
     for number, html in enumerate(pages):
         page = blocks(html)
-        labels = np.array([markup_label(b.path) for b in page])
+        labels = np.array([markup_label(path) for path in own_paths(page)])
         if len(page) and not np.isnan(labels).all():
             features = describe([page], [number % 2 == 1])
             first = int(rng.integers(0, max(1, len(page) - SAMPLE_BLOCKS + 1)))

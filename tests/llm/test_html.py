@@ -71,6 +71,14 @@ def test_pages_without_any_names_are_kept_whole():
     assert html_extraction.main_texts(labeller, ["<p>One</p><div>Two</div>", ""]) == ["One\nTwo", ""]
 
 
+def test_names_around_the_article_do_not_hide_it():
+    labeller = html_extraction.train_labeller([page(i)[0] for i in range(200)])
+    for start, end in (("<body class='has-sidebar'>", "</body>"), ("<body><form>", "</form></body>")):
+        made = [page(i) for i in range(300, 330)]
+        wrapped = [html.replace("<body>", start).replace("</body>", end) for html, _ in made]
+        assert html_extraction.main_texts(labeller, wrapped) == [text for _, text in made]
+
+
 def test_labeller_works_without_names():
     labeller = html_extraction.train_labeller([page(i)[0] for i in range(200)])
     unseen = [page(i, plain=True) for i in range(300, 340)]
