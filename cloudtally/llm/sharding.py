@@ -34,8 +34,8 @@ SHARDS = 24
 SEED = 23
 # Rows of a shard that are written together; a shard of any size is spread over tasks in such blocks.
 BLOCK_ROWS = 50_000
-# numpy draws hypergeometric numbers for totals below this; above it the normal law differs by less than one row in 10,000.
-EXACT_BELOW = 1_000_000_000
+# numpy draws hypergeometric numbers only for totals below this.
+NUMPY_BELOW = 1_000_000_000
 # monotonically_increasing_id() holds the partition above this bit and the row's position below it.
 PARTITION_BIT = 33
 
@@ -45,18 +45,32 @@ def even_sizes(rows: int, shards: int) -> np.ndarray:
     return np.full(shards, rows // shards, dtype=np.int64) + (np.arange(shards) < rows % shards)
 
 
+def hypergeometric(rng: np.random.Generator, n: int, rest: int, taken: int) -> int:
+    """How many of ``n`` rows are among ``taken`` drawn from these and ``rest`` others, for totals of any size.
+
+    Inverts the distribution, summed from the ratios of neighbouring
+    probabilities. What is left out at both ends is below double precision.
+    """
+    total = n + rest
+    if total < NUMPY_BELOW:
+        return int(rng.hypergeometric(n, rest, taken))
+    mean = taken * (n / total)
+    reach = int(12 * np.sqrt(mean * (rest / total) * ((total - taken) / (total - 1)))) + 60
+    first, last = max(0, taken - rest, int(mean) - reach), min(n, taken, int(mean) + reach)
+    k = np.arange(first, last, dtype=np.float64)
+    steps = np.log((n - k) / (k + 1)) + np.log((taken - k) / (rest - taken + k + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return first + int(np.searchsorted(sums, rng.random() * sums[-1], side="right"))
+
+
 def draw(rng: np.random.Generator, available: np.ndarray, taken: int) -> np.ndarray:
     """How many of each kind are among ``taken`` rows drawn without replacement."""
     counts = np.zeros(len(available), dtype=np.int64)
     total = int(available.sum())
     for kind, n in enumerate(available.tolist()):
         rest = total - n
-        if total < EXACT_BELOW:
-            k = int(rng.hypergeometric(n, rest, taken)) if n and taken else 0
-        else:
-            mean = taken * n / total
-            spread = np.sqrt(max(0.0, mean * (rest / total) * ((total - taken) / (total - 1))))
-            k = min(max(round(rng.normal(mean, spread)), taken - rest, 0), n, taken)
+        k = hypergeometric(rng, n, rest, taken) if n and taken else 0
         counts[kind] = k
         taken, total = taken - k, rest
     return counts

@@ -44,6 +44,16 @@ def test_large_totals_stay_in_bounds():
         assert counts.sum() == taken and (counts >= 0).all() and (counts <= available).all()
 
 
+def test_large_totals_follow_the_exact_law():
+    rng = np.random.default_rng(0)
+    available = np.array([3, 3_999_999_997])
+    drawn = [sharding.draw(rng, available, 200_000_000)[0] for _ in range(20_000)]
+    # Each of the three rows is taken with probability 1/20.
+    assert abs(np.mean(np.array(drawn) == 0) - 0.95**3) < 0.012
+    half = [sharding.hypergeometric(rng, 2_000_000_000, 2_000_000_000, 1_000_000) for _ in range(300)]
+    assert abs(np.mean(half) - 500_000) < 150 and abs(np.std(half) / 500 - 1) < 0.2
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "slot", "origin")
     dealt = sharding.shard_rows(docs, shards=4)
