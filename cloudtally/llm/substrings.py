@@ -1,19 +1,17 @@
-"""Remove long passages that repeat earlier documents, with suffix trees built group by group.
+"""Remove long passages that repeat earlier documents, found by comparing windows of text group by group.
 
 A window of 50 words is removed from a document if the same words also start
-somewhere in a document with a smaller id. Such windows are the nodes at depth
-50 of a suffix tree over all texts that have leaves in several documents. The
-tree is never built whole:
+somewhere in a document with a smaller id.
 
 1. Each window is filed under the least hash among the 16-word sequences in
-   it. Equal windows get equal prefixes, and neighbouring windows mostly share
+   it, called its prefix here although it may lie anywhere in the window. Equal windows get equal prefixes, and neighbouring windows mostly share
    theirs, so a prefix stands for a short segment of text. A prefix that occurs
    in one document only has no repeats below it and is dropped.
-2. The segments of a prefix go to one task, which builds their subtree: the
-   nodes at depths 1, 2, 4, ... 32 and 50, where each level joins two nodes of
-   the level above. Each node at depth 50 knows its smallest document.
+2. The segments of a prefix go to one task, which finds equal
+   sequences of 1, 2, 4, ... 32 and 50 words, each length from two sequences of
+   the one before. Each distinct window knows its smallest document.
 3. Where a prefix has more segments than a task should hold, it is extended to
-   all 50 words. Each of these longest prefixes is one node, and its smallest
+   all 50 words. Each of these longest prefixes is one window, and its smallest
    document comes from an aggregation that Spark combines before the shuffle.
 """
 
