@@ -19,7 +19,7 @@ from cloudtally import schemas, session
 from cloudtally.functions.predicates import is_compute_product
 from cloudtally.operators import extracts, rollups
 from cloudtally.operators.tenants import keep_listed, keep_registered
-from cloudtally.plans import dashboard, explore, labels, quality, refresh, reports, spending, windows
+from cloudtally.plans import commitments, dashboard, explore, labels, quality, refresh, reports, spending, statements, usage, windows
 from cloudtally.sources import catalog, registry, tables
 from cloudtally.streaming import coverage_upsert, spend
 
@@ -37,6 +37,7 @@ DISCOUNT_TENANTS = "mh0000000001,mh0000000002,m00000000005"
 PROGRAMME = "PARTNER"
 DISCOUNT_START, DISCOUNT_END, DISCOUNT_PRODUCT = "2025-05-01", "2025-05-31", "AmazonEC2"
 RECONCILE_START, RECONCILE_END = dt.date(2025, 5, 1), dt.date(2025, 5, 31)
+SIMULATION_FIRST, SIMULATION_LAST = dt.date(2024, 12, 1), dt.date(2025, 6, 30)
 TERM_FIRST, TERM_LAST = "202412", "202506"
 DASHBOARD_FILTERS = {"zones": ["us-east-1a", "us-west-2b"], "coverage": ["On Demand", "Spot"], "tenancies": ["Shared"]}
 
@@ -269,6 +270,26 @@ def commitment_term_utilization(spark: SparkSession, data_dir: str) -> DataFrame
     return spending.commitment_terms(purchases, _items(spark, data_dir), TERM_FIRST, TERM_LAST)
 
 
+def month_close_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's statement as known when the month closed, later changes booked as adjustments."""
+    return statements.month_close_statements(_items(spark, data_dir))
+
+
+def savings_plan_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and savings of savings plans of ten sizes on past on-demand usage, per tenant and shared by all."""
+    return commitments.simulate_savings_plans(_items(spark, data_dir), SIMULATION_FIRST, SIMULATION_LAST)
+
+
+def unused_commitment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-demand usage that idle reservations of the same tenant could have covered, and its cost."""
+    return commitments.unused_commitment_matches(_items(spark, data_dir))
+
+
+def resource_run_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken periods in which each instance ran, and the pauses between them."""
+    return usage.resource_run_periods(_items(spark, data_dir))
+
+
 # ---------------------------------------------------------------- exploration
 
 

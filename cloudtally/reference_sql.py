@@ -16,6 +16,9 @@ MODULES = [
     "cloudtally.plans.explore_sql",
     "cloudtally.plans.quality_sql",
     "cloudtally.plans.refresh_sql",
+    "cloudtally.plans.statements_sql",
+    "cloudtally.plans.commitments_sql",
+    "cloudtally.plans.usage_sql",
     "cloudtally.operators.rollups_sql",
     "cloudtally.sources.registry_sql",
 ]

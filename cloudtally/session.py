@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -79,6 +80,19 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists; false if it does."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.createNewFile(hpath))
+
+
+def age_hours(spark: SparkSession, path: str) -> float | None:
+    """Hours since a file was last written; none if it is gone."""
+    fs, hpath = _fs(spark, path)
+    found = fs.globStatus(hpath)
+    return (time.time() - found[0].getModificationTime() / 1000) / 3600 if found else None
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging output), through the cluster's file system."""
     fs, hpath = _fs(spark, path)
@@ -104,4 +118,4 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "is_dir", "touch", "delete_path", "move_path", "list_folders", "unique_name", "DEFAULT_CONF"]
+__all__ = ["build_session", "work_dir", "scratch_path", "path_exists", "is_dir", "touch", "create_new", "age_hours", "delete_path", "move_path", "list_folders", "unique_name", "DEFAULT_CONF"]

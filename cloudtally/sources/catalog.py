@@ -140,6 +140,28 @@ def location(spark: SparkSession, table: str) -> str:
 # Folders that hold replaced periods, while their replacement runs and after it has succeeded. Readers skip
 # names that start with an underscore.
 _ASIDE, _OBSOLETE, _PARTIAL = "_replaced-", "_obsolete-", "_partial-"
+_LOCK = "_replacing"
+# A run that has held a table for longer than this is taken for dead, so that tomorrow's run can clean up after it.
+LOCK_HOURS = 12.0
+
+
+class TableBusyError(RuntimeError):
+    """Another run is replacing periods of the same table."""
+
+
+@contextlib.contextmanager
+def exclusive(spark: SparkSession, table: str):
+    """Keep other runs from replacing periods of ``table`` meanwhile; raises TableBusyError if one is at it."""
+    lock = f"{location(spark, table)}/{_LOCK}"
+    if not session.create_new(spark, lock):
+        age = session.age_hours(spark, lock)
+        if age is None or age < LOCK_HOURS:
+            raise TableBusyError(f"another run is replacing periods of {table}; if it is dead, remove {lock}")
+        session.touch(spark, lock)
+    try:
+        yield
+    finally:
+        session.delete_path(spark, lock)
 
 
 def _folder(period: dict) -> str:
@@ -190,30 +212,33 @@ def replace_periods(spark: SparkSession, table: str, existing: DataFrame, rows:
     new = [] if rows is None else [r.asDict() for r in rows.select(*columns).distinct().collect()]
     folders = sorted({_folder({c: spec[c] for c in columns}) for spec in [*found, *new]})
     run = session.unique_name("run")
+    aside, partial = f"{root}/{_ASIDE}{run}", f"{root}/{_PARTIAL}{run}"
     moved: list[str] = []
+    writing = False
     try:
         for folder in folders:
             if session.path_exists(spark, f"{root}/{folder}"):
-                session.move_path(spark, f"{root}/{folder}", f"{root}/{_ASIDE}{run}/{folder}")
+                session.move_path(spark, f"{root}/{folder}", f"{aside}/{folder}")
                 moved.append(folder)
         _forget_partitions(spark, table, found)
+        writing = True
         if rows is not None:
             append(spark, rows, table)
         spark.catalog.refreshTable(table)
     except BaseException:
-        for folder in folders:
-            # Every folder that stood here was moved aside, so this one comes from the failed write.
-            if session.path_exists(spark, f"{root}/{folder}"):
-                session.delete_path(spark, f"{root}/{folder}")
+        # Until every folder has been moved, those still in place hold the table's own rows.
+        written = [f for f in folders if writing and session.path_exists(spark, f"{root}/{f}")]
+        for folder in written:
+            session.move_path(spark, f"{root}/{folder}", f"{partial}/{folder}")
         for folder in moved:
-            session.move_path(spark, f"{root}/{_ASIDE}{run}/{folder}", f"{root}/{folder}")
-        if moved:
-            session.delete_path(spark, f"{root}/{_ASIDE}{run}")
+            session.move_path(spark, f"{aside}/{folder}", f"{root}/{folder}")
+        for emptied in [aside] * bool(moved) + [partial] * bool(written):
+            session.delete_path(spark, emptied)
         _register_partitions(spark, table)
         raise
     if moved:
         # Renamed first, so that a run interrupted while deleting is not taken for one that failed.
-        session.move_path(spark, f"{root}/{_ASIDE}{run}", f"{root}/{_OBSOLETE}{run}")
+        session.move_path(spark, aside, f"{root}/{_OBSOLETE}{run}")
         session.delete_path(spark, f"{root}/{_OBSOLETE}{run}")
 
 

@@ -135,6 +135,40 @@ def test_failed_write_puts_every_period_back(spark, monkeypatch, when):
     assert spark.table(table).where("modelid = 't3' AND lineitem_usagedate = DATE'2025-06-01'").count() == 0
 
 
+@pytest.mark.parametrize("refused", range(3))
+def test_refused_move_leaves_every_row(spark, monkeypatch, refused):
+    items, enrolled = _items(spark), _enrolled(spark)
+    table = _table(spark, "daily_coverage", _seed(spark))
+    before = _rows(spark.table(table))
+    move, calls = session.move_path, []
+
+    def failing(spark, source, target):
+        calls.append(target)
+        if len(calls) == refused + 1:
+            raise OSError("rename refused")
+        move(spark, source, target)
+
+    monkeypatch.setattr(session, "move_path", failing)
+    with pytest.raises(OSError):
+        refresh.refresh_days(spark, table, lambda a, b: rollups.daily_coverage(items, enrolled, a, b), "2025-05-01", "2025-06-11", TODAY)
+    monkeypatch.setattr(session, "move_path", move)
+    assert len(calls) > refused
+    assert _rows(spark.table(table)) == before
+
+
+def test_second_run_on_a_busy_table_fails_cleanly(spark, monkeypatch):
+    table = _table(spark, "daily_coverage", _seed(spark))
+    before = _rows(spark.table(table))
+    with catalog.exclusive(spark, table), pytest.raises(catalog.TableBusyError):
+        refresh.purge_days(spark, table, today=TODAY)
+    assert _rows(spark.table(table)) == before
+    # A run that died long ago leaves its lock behind.
+    assert session.create_new(spark, f"{catalog.location(spark, table)}/_replacing")
+    monkeypatch.setattr(catalog, "LOCK_HOURS", 0.0)
+    refresh.purge_days(spark, table, today=TODAY)
+    assert len(_rows(spark.table(table))) == len(before) - 2
+
+
 def test_next_run_restores_what_an_interrupted_one_left_aside(spark):
     table = _table(spark, "daily_coverage", _seed(spark))
     before = _rows(spark.table(table))

@@ -138,3 +138,14 @@ def test_stream_job_reads_a_table_folder(spark):
     got = [tuple(r) for r in jobs.stream_daily_tenant_spend(spark, folder).collect()]
     expected = [tuple(r) for r in spend.partial_spend(everything).select("modelid", "usage_day", *spend.SUMS).collect()]
     assert_same_rows(got, expected, "folder table")
+
+
+def test_rows_without_a_day_add_up_over_batches(spark):
+    name = session.unique_name("spend_without_day")
+    spend.create_spend_table(spark, name, session.scratch_path(spark, "tables", name))
+    staging = session.scratch_path(spark, "test-merge", name)
+    for batch_id, cost in enumerate((5.0, 3.0)):
+        batch = spend.partial_spend(line_items(spark, [{"lineitem_usagestartdate": None, "lineitem_unblendedcost": cost}]))
+        merge_partial_sums(spark, batch, batch_id, name, spend.KEYS, spend.SUMS, ["usage_day"], staging)
+    (row,) = spark.table(name).collect()
+    assert (row.usage_day, row.line_count, row.unblended_cost) == (None, 2, 8.0)
