@@ -19,7 +19,7 @@ from cloudtally import schemas, session
 from cloudtally.functions.predicates import is_compute_product
 from cloudtally.operators import extracts, rollups
 from cloudtally.operators.tenants import keep_listed, keep_registered
-from cloudtally.plans import commitments, dashboard, explore, labels, quality, refresh, reports, spending, statements, usage, windows
+from cloudtally.plans import commitments, dashboard, explore, labels, quality, refresh, reports, spending, statements, trends, usage, windows
 from cloudtally.sources import catalog, registry, tables
 from cloudtally.streaming import coverage_upsert, spend
 
@@ -290,6 +290,21 @@ def resource_run_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.resource_run_periods(_items(spark, data_dir))
 
 
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few accounts, services and regions behind each tenant's month-to-month cost change."""
+    return trends.cost_change_drivers(_items(spark, data_dir))
+
+
+def unit_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the unit price of a usage type changed for good."""
+    return trends.unit_price_changes(_items(spark, data_dir))
+
+
+def month_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected cost per tenant and service at the end of the running month, with the error of past forecasts."""
+    return trends.month_end_forecast(_items(spark, data_dir), TODAY)
+
+
 # ---------------------------------------------------------------- exploration
 
 

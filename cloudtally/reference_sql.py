@@ -19,6 +19,7 @@ MODULES = [
     "cloudtally.plans.statements_sql",
     "cloudtally.plans.commitments_sql",
     "cloudtally.plans.usage_sql",
+    "cloudtally.plans.trends_sql",
     "cloudtally.operators.rollups_sql",
     "cloudtally.sources.registry_sql",
 ]
