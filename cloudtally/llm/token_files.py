@@ -32,16 +32,28 @@ from cloudtally.session import scratch_path
 
 END_ID = 2
 WORDS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 16
+# Words whose ids are remembered, before all are forgotten.
+KNOWN_WORDS = 500_000
+# Texts are taken in slices of about so many bytes, unless one alone is longer.
+SLICE_BYTES = 8 << 20
 # A space before any kind of white space or the end of a text.
 OPEN_SPACE = r" ([\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the sizes of its rows add up to about ``most``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1
+    for first, last in pairwise([0, *cuts.tolist(), len(sizes)]):
+        yield batch.slice(first, last - first)
+
+
 class TextEncoder:
     """Token ids of texts, as the tokenizer gives them for each whole text.
 
     Byte-level tokenizers always start a new piece at a space before a word, so
-    the ids of a text are those of its words. Each different word of a batch of
-    texts is then encoded only once. Texts in which a space is followed by more
+    the ids of a text are those of its words. Each different word is then encoded
+    only once, as long as it is remembered. Texts in which a space is followed by more
     white space, and other kinds of tokenizers, are encoded as a whole. Special
     tokens that are spelled out in a text are ordinary text.
     """
@@ -55,6 +67,7 @@ class TextEncoder:
         spec = json.loads(self.tokenizer.to_str())
         before = spec["pre_tokenizer"] or {}
         self.by_word = not spec["normalizer"] and before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
+        self.forget()
         if self.by_word:
             # Byte-level tokens are spelled with one character per byte.
             vocabulary = self.tokenizer.get_vocab()
@@ -62,7 +75,12 @@ class TextEncoder:
             self.id_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out = []
+        # The tokenizer keeps much more than the ids, so only a few of its results are held at once.
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(texts[i : i + TEXTS_AT_ONCE], add_special_tokens=False)
+            out += [np.array(e.ids, dtype=np.uint32) for e in encoded]
+        return out
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
@@ -77,15 +95,25 @@ class TextEncoder:
                 out[row] = ids
         return out
 
-    def distinct_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, each with a space before it, and how many ids each word has.
+    def learn(self, words: list[str]) -> None:
+        """Keep the ids of words that follow a space.
 
         Many words are encoded in one go. Their ids are told apart by the number of bytes that each id stands for.
         """
-        spaced = [" " + w for w in words.to_pylist()]
-        ids = np.concatenate(self.ids(["".join(spaced[i : i + WORDS_AT_ONCE]) for i in range(0, len(spaced), WORDS_AT_ONCE)] or [""]))
-        upto = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(pc.binary_length(words).to_numpy() + 1)) + 1
-        return ids, np.diff(upto, prepend=0)
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            self.forget()
+        new = [w for w in words if w not in self.known]
+        if new:
+            ids = np.concatenate(self.ids([" " + " ".join(new[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]))
+            sizes = np.fromiter((len(w.encode()) + 1 for w in new), dtype=np.int64, count=len(new))
+            upto = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(sizes)) + 1
+            self.known |= zip(new, range(len(self.known), len(self.known) + len(new)))
+            self.word_ids = np.concatenate([self.word_ids, ids])
+            self.word_sizes = np.concatenate([self.word_sizes, np.diff(upto, prepend=0)])
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.word_ids, self.word_sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
     def word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         if not len(texts):
@@ -95,17 +123,16 @@ class TextEncoder:
         firsts = np.concatenate([[0], ends[:-1]])
         words = split.flatten()
         distinct = words.dictionary_encode()
-        which = distinct.indices.to_numpy().astype(np.int64)
+        different = distinct.dictionary.to_pylist()
+        self.learn(different)
+        which = np.fromiter(map(self.known.__getitem__, different), dtype=np.int64, count=len(different))[distinct.indices.to_numpy()]
         # Only the first word of a text has no space before it.
-        which[firsts] = len(distinct.dictionary) + np.arange(len(texts))
-        known, sizes = self.distinct_words(distinct.dictionary)
+        which[firsts] = len(self.known) + np.arange(len(texts))
         first_ids = self.ids(words.take(pa.array(firsts)).to_pylist())
-        known = [known, *first_ids]
-        sizes = np.concatenate([sizes, np.fromiter(map(len, first_ids), dtype=np.int64, count=len(first_ids))])
+        ids, sizes = np.concatenate([self.word_ids, *first_ids]), np.concatenate([self.word_sizes, [len(i) for i in first_ids]]).astype(np.int64)
         begin, count = (np.cumsum(sizes) - sizes)[which], sizes[which]
         upto = np.cumsum(count)
-        ids = np.concatenate(known)[np.repeat(begin - (upto - count), count) + np.arange(upto[-1])]
-        return np.split(ids, upto[ends - 1][:-1])
+        return np.split(ids[np.repeat(begin - (upto - count), count) + np.arange(upto[-1])], upto[ends - 1][:-1])
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
@@ -115,8 +142,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_file)
         for batch in batches:
-            ids = [i.astype("<u4").tobytes() + end for i in encoder.encode(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for part in slices(batch, pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), SLICE_BYTES):
+                ids = [i.astype("<u4").tobytes() + end for i in encoder.encode(part["text"])]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
 
@@ -217,11 +245,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def decode_documents(decoder: huffman.Decoder, batch: pa.RecordBatch) -> list[bytes]:
     """The ids of each document. Many short documents are decoded together, a very long one by itself."""
     out: list[bytes] = []
-    sizes = batch["n_tokens"].to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // huffman.CHUNK_IDS)) + 1
-    for first, last in pairwise([0, *cuts.tolist(), len(sizes)]):
-        some, ids_of = batch.slice(first, last - first), sizes[first:last]
-        data, blocks = some["data"].to_pylist(), pc.list_value_length(some["blocks"]).to_numpy()
+    for some in slices(batch, batch["n_tokens"].to_numpy(), huffman.CHUNK_IDS):
+        ids_of, data, blocks = some["n_tokens"].to_numpy(), some["data"].to_pylist(), pc.list_value_length(some["blocks"]).to_numpy()
         before = 8 * (np.cumsum([0, *map(len, data)])[:-1])
         starts = some["blocks"].flatten().to_numpy() + np.repeat(before, blocks)
         counts = np.full(len(starts), huffman.BLOCK_IDS)
