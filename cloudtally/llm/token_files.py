@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloudtally.llm import huffman
-from cloudtally.llm.corpus import read, stored
+from cloudtally.llm.corpus import read
 from cloudtally.session import scratch_path
 
 END_ID = 2
 WORDS_AT_ONCE = 1000
 TEXTS_AT_ONCE = 16
 # Words whose ids are remembered, before all are forgotten.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 # Texts are taken in slices of about so many bytes, unless one alone is longer.
 SLICE_BYTES = 8 << 20
 # A space before any kind of white space or the end of a text.
@@ -179,7 +179,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     pieces of fixed size.
     """
     spark = docs.sparkSession
-    encoded = stored(encode_texts(docs, tokenizer_file, end_id), "token-ids")
+    ids = scratch_path(spark, "corpus", "token-ids")
+    encode_texts(docs, tokenizer_file, end_id).write.option("compression", "zstd").parquet(ids)
+    encoded = spark.read.parquet(ids)
     # One row per different id: no more than the tokenizer knows.
     counts = count_ids(encoded).toPandas()
     lengths = huffman.code_lengths(counts["count"].to_numpy())
@@ -187,28 +189,34 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     codebook = list(zip(book.ids.tolist(), book.lengths.tolist()))
     spark.createDataFrame(codebook, "id long, length long").coalesce(1).write.parquet(f"{path}/codebook")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = huffman.Encoder(book), TaskContext.get().partitionId(), 0
+    doc_id = dict(docs.dtypes)["doc_id"]
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = huffman.Encoder(book)
         for batch in batches:
-            sizes = pc.binary_length(batch["ids"]).to_numpy() // 4
             coded = [encoder.encode(ids) for ids in as_ids(batch["ids"])]
-            starts = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n_tokens": pa.array(pc.binary_length(batch["ids"]).to_numpy() // 4, pa.int64()),
+                "data": pa.array([data for data, _ in coded], pa.binary()),
+                "blocks": pa.array([blocks for _, blocks in coded], pa.list_(pa.int64())),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            upto = before + np.cumsum(batch["n_tokens"].to_numpy())
+            before = int(upto[-1])
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    pa.array(np.full(len(coded), part), pa.int32()),
-                    pa.array(starts, pa.int64()),
-                    pa.array(sizes, pa.int64()),
-                    pa.array([data for data, _ in coded], pa.binary()),
-                    pa.array([blocks for _, blocks in coded], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "part", "start", "n_tokens", "data", "blocks"],
+                [*batch.columns, pa.array(np.full(len(upto), part), pa.int32()), pa.array(upto - batch["n_tokens"].to_numpy(), pa.int64())],
+                [*batch.schema.names, "part", "start"],
             )
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, part int, start long, n_tokens long, data binary, blocks array<long>"
-    in_order = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    in_order.mapInArrow(pack, schema).write.parquet(f"{path}/documents")
+    # Only coded ids, about a quarter of the plain ones, travel to their file.
+    schema = f"doc_id {doc_id}, n_tokens long, data binary, blocks array<long>"
+    in_order = encoded.mapInArrow(code, schema).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    in_order.mapInArrow(place, f"{schema}, part int, start long").write.parquet(f"{path}/documents")
     # One row per file: the window without partitions runs over these alone.
     parts = spark.read.parquet(f"{path}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
