@@ -40,12 +40,17 @@ TABLE_BITS = 24
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, size=(2, SIGNATURE), dtype=np.uint64) | np.uint64(1)
 
 
+def words_of(text: bytes | None) -> list[bytes]:
+    """The words of a text in order, with A-Z in lower case and without punctuation around them."""
+    return [w for w in (w.strip(b".,;:!?\"'()[]") for w in (text or b"").lower().split()) if w]
+
+
 def shingle_hashes(text: bytes | None, words_per_shingle: int = SHINGLE_WORDS) -> np.ndarray:
     """A 64-bit hash of each word shingle in order; a shorter text is one shingle, a text without words has none.
 
     A-Z are lower-cased and punctuation around words is ignored.
     """
-    words = [w for w in (w.strip(b".,;:!?\"'()[]") for w in (text or b"").lower().split()) if w]
+    words = words_of(text)
     if not words:
         return np.zeros(0, dtype=np.uint64)
     joined = b" ".join(words)
@@ -80,7 +85,7 @@ def keys(values: np.ndarray, kind: int) -> np.ndarray:
 
 
 def read_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id, kind, shingles, keys`` of each item that has words."""
+    """``item_id, kind, words, shingles, keys`` of each item that has words; ``words`` is the length of its shingles."""
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,10 +94,11 @@ def read_items(benchmark: DataFrame) -> DataFrame:
                 hashes = np.unique(shingle_hashes(text))
                 if len(hashes):
                     kind = size_class(len(hashes))
-                    rows.append((item, kind, hashes.view(np.int64), keys(signature(hashes), kind)))
-            yield pd.DataFrame(rows, columns=["item_id", "kind", "shingles", "keys"])
+                    words = min(len(words_of(text)), SHINGLE_WORDS)
+                    rows.append((item, kind, words, hashes.view(np.int64), keys(signature(hashes), kind)))
+            yield pd.DataFrame(rows, columns=["item_id", "kind", "words", "shingles", "keys"])
 
-    schema = f"item_id {dict(benchmark.dtypes)['item_id']}, kind int, shingles array<long>, keys array<long>"
+    schema = f"item_id {dict(benchmark.dtypes)['item_id']}, kind int, words int, shingles array<long>, keys array<long>"
     return benchmark.select("item_id", F.col("text").cast("binary").alias("text")).mapInPandas(prepare, schema)
 
 
@@ -101,22 +107,26 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, min_contained: float
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. Null and empty texts, on either side,
-    match nothing. An item shorter than a shingle must occur as a whole
-    document. Rows that share an id count as one document or item. An empty
+    match nothing. An item shorter than a shingle is looked for as one shingle
+    of its own length. Rows that share an id count as one document or item. An empty
     table on either side gives no rows.
     """
     items = stored(read_items(benchmark), "items")
     table = build_table(items.select(F.explode("shingles").alias("hash")), TABLE_BITS)
-    kinds = sorted(r["kind"] for r in items.select("kind").distinct().collect())
+    # Which classes of items there are for each length of shingle.
+    kinds: dict[int, list[int]] = {}
+    for found in sorted(items.select("words", "kind").distinct().collect()):
+        kinds.setdefault(found["words"], []).append(found["kind"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                hashes = shingle_hashes(text)
-                hits = np.flatnonzero(in_table(table, hashes))
-                if len(hits):
-                    rows.append((doc, np.unique(hashes[hits]).view(np.int64), window_keys(hashes, hits, kinds)))
+                for words, classes in kinds.items():
+                    hashes = shingle_hashes(text, words)
+                    hits = np.flatnonzero(in_table(table, hashes))
+                    if len(hits):
+                        rows.append((doc, np.unique(hashes[hits]).view(np.int64), window_keys(hashes, hits, classes)))
             yield pd.DataFrame(rows, columns=["doc_id", "shingles", "keys"])
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, shingles array<long>, keys array<long>"

@@ -83,7 +83,7 @@ def plan_mix(
         ranges.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
         .alias("r")
         .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
-        .where("before <= extra and extra < before + size")
+        .where("extra > 0 and before <= extra and extra < before + size")
         .select(F.col("p.source").alias("end_source"), F.col("range").alias("end_range"), (F.col("extra") - F.col("before")).alias("room"))
     )
     # Within that range, a document is taken if more than half of it fits. Equal places count as one document.

@@ -38,6 +38,8 @@ SAMPLE_DOCUMENTS = 12_000
 JUDGED_TEXTS = 6_000
 SEED = 31
 BUCKETS = 1 << 18
+# Labellers look at single signs and are often wrong, so their error rates are left to the votes.
+LABELLERS_FIRM = 1e-3
 STEPS = 150
 KEEP_FROM = 0.5
 SYMBOLS = b"#*$%&|<>{}\\^~=_@"
@@ -234,7 +236,7 @@ def buckets(words: set[bytes], signals: Signals) -> np.ndarray:
 def posterior_labels(votes: Sequence[tuple[int | None, ...]]) -> np.ndarray:
     """The probability of a yes for each document, from its labellers' votes and their estimated accuracies."""
     counted = Counter(votes)
-    model = fit(list(counted.items()), len(votes[0]))
+    model = fit(list(counted.items()), len(votes[0]), firm=LABELLERS_FIRM)
     known = {pattern: model.kinds(pattern)[0] for pattern in counted}
     return np.array([known[v] for v in votes])
 

@@ -8,8 +8,9 @@ document and, for each rule, one kind of bad document that this rule is good
 at finding; how often every rule objects is estimated for each kind. A single
 reliable rule can then outvote the others, which do not see what it sees.
 
-Only the distinct vote patterns and their counts are needed: with r rules
-there are at most 3 ** r of them, whatever the size of the corpus.
+Only the distinct vote patterns and their shares of all documents are needed:
+with r rules there are at most 3 ** r of them, whatever the size of the corpus.
+The same mix of votes gives the same model for a corpus of any size.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import prod
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROUNDS = 50
+# The estimate ends when no figure of the model changes by more than this, or after so many rounds.
+SETTLED, MOST_ROUNDS = 1e-9, 20_000
 # How often a rule objects at first: to good documents, to its own kind of bad ones, and to other bad ones.
-ON_GOOD, ON_OWN_KIND, ON_OTHER_KINDS = 0.02, 0.9, 0.2
-# The first guess weighs as much as this many documents of each kind.
-GUESS_WEIGHT = 10.0
+ON_GOOD, ON_OWN_KIND, ON_OTHER_KINDS = 0.005, 0.9, 0.2
+# The first guess weighs as much as so many times all documents. It is firm on what tells the kinds apart: good documents
+# get few objections, and a rule sees its own kind of fault. Without that, a fault that only one rule sees could as well
+# be that rule's error. How often rules see each other's faults, and how common every kind is, is left to the votes.
+FIRM, LOOSE = 10.0, 1e-4
 
 
 @dataclass(frozen=True)
@@ -59,24 +64,33 @@ def first_guess(rules: int) -> LabelModel:
     return LabelModel((0.5, *[0.5 / rules] * rules), ((ON_GOOD,) * rules, *own))
 
 
-def fit(patterns: Sequence[tuple[Sequence[int | None], float]], rules: int) -> LabelModel:
-    """Estimate a model from vote patterns and their counts; without any, the first guess stands."""
-    guess = model = first_guess(rules)
-    documents = sum(count for _, count in patterns)
-    for _ in range(ROUNDS):
-        totals = [GUESS_WEIGHT * share for share in guess.shares]
-        voted = [[GUESS_WEIGHT] * rules for _ in guess.shares]
-        objected = [[GUESS_WEIGHT * rate for rate in rates] for rates in guess.objections]
-        for votes, count in patterns:
-            for kind, share in enumerate(model.kinds(votes)):
-                totals[kind] += share * count
-                for rule, vote in enumerate(votes):
-                    if vote is not None:
-                        voted[kind][rule] += share * count
-                        objected[kind][rule] += share * count * (1 - vote)
-        rates = tuple(tuple(o / v for o, v in zip(*pair, strict=True)) for pair in zip(objected, voted, strict=True))
-        model = LabelModel(tuple(t / (documents + GUESS_WEIGHT) for t in totals), rates)
-    return model
+def fit(patterns: Sequence[tuple[Sequence[int | None], float]], rules: int, firm: float = FIRM) -> LabelModel:
+    """Estimate a model from vote patterns and their counts; without any, the first guess stands.
+
+    ``firm`` is how much the guess of what tells the kinds apart weighs. Rules that
+    are often wrong about good documents need a low one.
+    """
+    guess = first_guess(rules)
+    if not patterns:
+        return guess
+    part = np.array([count for _, count in patterns], dtype=float)
+    part /= part.sum()
+    agreed, objected = (np.array([[v == side for v in votes] for votes, _ in patterns], dtype=float) for side in (1, 0))
+    guess_shares, guess_rates = np.array(guess.shares), np.array(guess.objections)
+    weight = np.vstack([np.full(rules, firm), np.where(np.eye(rules, dtype=bool), firm, LOOSE)])
+    shares, rates = guess_shares, guess_rates
+    for _ in range(MOST_ROUNDS):
+        likely = np.log(shares) + agreed @ np.log1p(-rates).T + objected @ np.log(rates).T
+        kinds = np.exp(likely - likely.max(axis=1, keepdims=True))
+        kinds *= (part / kinds.sum(axis=1))[:, None]
+        new_shares = (kinds.sum(axis=0) + LOOSE * guess_shares) / (1 + LOOSE)
+        against = kinds.T @ objected + weight * guess_rates
+        new_rates = against / (against + kinds.T @ agreed + weight * (1 - guess_rates))
+        moved = max(np.abs(new_shares - shares).max(), np.abs(new_rates - rates).max())
+        shares, rates = new_shares, new_rates
+        if moved < SETTLED:
+            break
+    return LabelModel(tuple(shares.tolist()), tuple(map(tuple, rates.tolist())))
 
 
 def fit_columns(df: DataFrame, votes: Sequence[str]) -> LabelModel:

@@ -28,6 +28,16 @@ def test_finds_planted_items(spark):
     assert {r["doc_id"] for r in clean.collect()} == set(docs) - {d for d, _ in planted}
 
 
+def test_short_items_inside_sentences(spark):
+    tests = items(spark, {0: "Capital of Freedonia", 1: "Sylvania!", 2: prose(3, 12)})
+    docs = documents(spark, {
+        0: f"{prose(1, 60)} What is the capital of Freedonia? {prose(2, 60)}", 1: "Of Freedonia, the capital", 2: "In Sylvania.",
+        3: f"{prose(3, 12)} The capital of Freedonia", 4: "capital of",
+    })
+    found = decontamination.contained_items(docs, tests).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (2, 1), (3, 0), (3, 2)}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "item_id", "shingles")
     tests = items(spark, {0: None, 1: "", 2: "word", 3: prose(2, 80)})

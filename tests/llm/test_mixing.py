@@ -45,6 +45,15 @@ def test_words_taken_come_near_targets(spark):
     assert again == sorted(i for i, n in copies.items() for _ in range(n))
 
 
+def test_no_document_is_taken_more_often_than_allowed(spark):
+    # One source reaches its limit. A third of its documents have no words.
+    docs = documents(spark, [(i, prose(i, 5) if i % 3 else "", "a") for i in range(90)] + [(900 + i, prose(i, 400), "b") for i in range(9)])
+    plan = {r["source"]: r for r in mixing.plan_mix(docs).collect()}
+    assert plan["a"]["target"] == 2 * plan["a"]["source_size"]
+    copies = {r["doc_id"]: r["count"] for r in mixing.mix(docs).groupBy("doc_id").count().collect()}
+    assert {copies[i] for i in range(90)} == {2} and max(copies.values()) == 2
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "source_size", "mix_plan", "copy")
     mixed = mixing.mix(docs)

@@ -19,6 +19,16 @@ def test_label_model_trusts_the_only_rule_that_sees_a_fault():
     assert votes.fit([], 3).shares[0] == pytest.approx(0.5)
 
 
+@pytest.mark.parametrize("times", [1, 10, 10**6])
+def test_label_model_does_not_depend_on_corpus_size(times):
+    patterns = [((1, 1, 1), 900), ((0, 1, 1), 33), ((1, 0, 0), 20), ((1, 1, None), 40), ((1, 0, 1), 1)]
+    model = votes.fit([(p, n * times) for p, n in patterns], 3)
+    good = {p: round(model.kinds(p)[0], 6) for p, _ in patterns}
+    assert good == {p: round(votes.fit(patterns, 3).kinds(p)[0], 6) for p, _ in patterns}
+    # What one rule alone often objects to is a fault; a single objection may be an error.
+    assert good[0, 1, 1] < 0.5 and good[1, 0, 0] < 0.5 < good[1, 0, 1]
+
+
 def test_probability_column_matches_model(spark):
     model = votes.fit([((1, 1), 90), ((0, 1), 10), ((0, None), 5)], 2)
     rows = [(a, b) for a in (0, 1, None) for b in (0, 1, None)]
