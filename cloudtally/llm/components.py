@@ -11,12 +11,14 @@ from cloudtally.llm.corpus import stored
 def components(links: DataFrame) -> DataFrame:
     """Label every end of the links ``a, b`` with one member of its connected component.
 
-    Returns ``node, component``. In each round every node joins its smallest
+    Returns ``node, component``. In each round every node joins its first
     neighbour, links inside a merged node disappear, and the rest are
-    de-duplicated, so the link table shrinks quickly. Each round's tables are
-    written to the shared folder. Without links the result is empty.
+    de-duplicated. Nodes stand in the order of a hash, whatever their ids, so
+    even a chain in order of id loses a good share of its links per round. Each
+    round's tables are written to the shared folder. Without links the result is empty.
     """
-    links = stored(links.select("a", "b").where("a != b").distinct(), "links")
+    places = [F.struct(F.xxhash64(end).alias("place"), F.col(end).alias("id")).alias(end) for end in ("a", "b")]
+    links = stored(links.where("a != b").select(*places).distinct(), "links")
     members = None
     while not links.isEmpty():
         ends = links.union(links.select("b", "a"))
@@ -37,4 +39,6 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(),
             "links",
         )
-    return members if members is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    if members is None:
+        members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return members.select(F.col("node.id").alias("node"), F.col("component.id").alias("component"))

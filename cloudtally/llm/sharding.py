@@ -32,8 +32,9 @@ from cloudtally.llm.corpus import quoted, read, spare_name, stored
 
 SHARDS = 24
 SEED = 23
-# Rows of a shard that are written together; a shard of any size is spread over tasks in such blocks.
-BLOCK_ROWS = 50_000
+# Rows of a shard that are written together. A shard of any size is spread over tasks in such blocks, which are small
+# enough that tasks get about equally many bytes, long texts included.
+BLOCK_ROWS = 2_000
 # numpy draws hypergeometric numbers only for totals below this.
 NUMPY_BELOW = 1_000_000_000
 # monotonically_increasing_id() holds the partition above this bit and the row's position below it.
