@@ -19,7 +19,7 @@ from cloudtally import schemas, session
 from cloudtally.functions.predicates import is_compute_product
 from cloudtally.operators import extracts, rollups
 from cloudtally.operators.tenants import keep_listed, keep_registered
-from cloudtally.plans import commitments, dashboard, explore, labels, quality, refresh, reports, spending, statements, trends, usage, windows
+from cloudtally.plans import commitments, dashboard, explore, labels, nightly, quality, refresh, reports, spending, statements, trends, usage, windows
 from cloudtally.sources import catalog, registry, tables
 from cloudtally.streaming import coverage_upsert, spend
 
@@ -559,6 +559,14 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all five rollup tables for their default windows and report what each period holds."""
+    stored = {"daily_coverage": tables.stored_daily_coverage, "monthly_summary": tables.stored_monthly_summary}
+    kinds = [*nightly.DAILY, *nightly.MONTHLY]
+    targets = {k: _new_table(spark, k, stored[k](spark, data_dir) if k in stored else None) for k in kinds}
+    return nightly.nightly_load(_items(spark, data_dir), _enrolled(spark, data_dir), targets, TODAY)
+
+
 def append_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the default 16-day window into the stored daily coverage table without clearing it."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)
