@@ -122,14 +122,14 @@ def solve_block(turns: pd.DataFrame, borders: pd.DataFrame) -> pd.DataFrame:
             "cost": np.where(edit == te.INSERT, te.COSTS[te.INSERT], te.EDIT_COST[kinds[own], state, edit]).clip(max=99),
             "illegal": (edit != te.INSERT) & ~legal, "rank": 0,
         }
-    )
+    )
     open_ = start[len(whole) :]
     ends = pd.DataFrame(
         {
             "piece": at[open_ // te.STATES], "entry": open_ % te.STATES, "at": at[open_ // te.STATES], "place": 0, "edit": te.END,
             "state": edits.exit(open_), "cost": edits.cost.ravel()[open_].clip(max=1 << 60), "illegal": False, "rank": edits.rank[open_],
         }
-    )
+    )
     return pd.concat([found, ends]).astype({"illegal": np.int64, "cost": np.int64})
 
 

@@ -81,5 +81,5 @@ def test_repaired_turns_in_order(spark):
     assert got == [
         (None, "K", "user", "Hello!"), (None, "I", "assistant", ""),
         (1, "K", "system", "Be kind."), (1, "R", "user", long), (1, "K", "assistant", "Yes."),
-    ]
+    ]
     assert conversations.repair(turns.limit(0)).count() == conversations.report(turns.limit(0)).count() == 0

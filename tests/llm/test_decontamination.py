@@ -33,7 +33,7 @@ def test_short_items_inside_sentences(spark):
     docs = documents(spark, {
         0: f"{prose(1, 60)} What is the capital of Freedonia? {prose(2, 60)}", 1: "Of Freedonia, the capital", 2: "In Sylvania.",
         3: f"{prose(3, 12)} The capital of Freedonia", 4: "capital of",
-    })
+    })
     found = decontamination.contained_items(docs, tests).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (2, 1), (3, 0), (3, 2)}
 
