@@ -90,7 +90,7 @@ def unused_commitment_matches(items: DataFrame) -> DataFrame:
         "lineitem_lineitemtype", "lineitem_productcode", "lineitem_usagetype", "lineitem_usagestartdate", "lineitem_usageamount",
         "lineitem_unblendedcost", "product_region", "product_operatingsystem", "pricing_offeringclass", "savingsplan_offeringtype",
         "savingsplan_savingsplanarn", "reservation_reservationarn", "reservation_unusedquantity",
-    ]
+    ]
     place = {
         "product_region": F.col("product_region"),
         "product_operatingsystem": F.col("product_operatingsystem"),
