@@ -19,7 +19,7 @@ from cloudtally import schemas, session
 from cloudtally.functions.predicates import is_compute_product
 from cloudtally.operators import extracts, rollups
 from cloudtally.operators.tenants import keep_listed, keep_registered
-from cloudtally.plans import commitments, dashboard, explore, labels, nightly, quality, refresh, reports, spending, statements, trends, usage, windows
+from cloudtally.plans import commitments, dashboard, explore, labels, nightly, quality, refresh, reports, restatements, spending, statements, trends, usage, windows
 from cloudtally.sources import catalog, registry, tables
 from cloudtally.streaming import coverage_upsert, spend
 
@@ -38,6 +38,7 @@ PROGRAMME = "PARTNER"
 DISCOUNT_START, DISCOUNT_END, DISCOUNT_PRODUCT = "2025-05-01", "2025-05-31", "AmazonEC2"
 RECONCILE_START, RECONCILE_END = dt.date(2025, 5, 1), dt.date(2025, 5, 31)
 SIMULATION_FIRST, SIMULATION_LAST = dt.date(2024, 12, 1), dt.date(2025, 6, 30)
+FIRST_DELIVERY_BATCH = dt.date(2025, 2, 1)
 TERM_FIRST, TERM_LAST = "202412", "202506"
 DASHBOARD_FILTERS = {"zones": ["us-east-1a", "us-west-2b"], "coverage": ["On Demand", "Spot"], "tenancies": ["Shared"]}
 
@@ -285,6 +286,11 @@ def unused_commitment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return commitments.unused_commitment_matches(_items(spark, data_dir))
 
 
+def spot_savings_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past on-demand instance usage at the Spot prices paid at the time, per tenant, region and instance type."""
+    return commitments.estimate_spot_savings(_items(spark, data_dir))
+
+
 def resource_run_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken periods in which each instance ran, and the pauses between them."""
     return usage.resource_run_periods(_items(spark, data_dir))
@@ -567,6 +573,12 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.nightly_load(_items(spark, data_dir), _enrolled(spark, data_dir), targets, TODAY)
 
 
+def apply_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a cost rollup per tenant, product and day right by booking each day's deliveries as they arrived."""
+    store = session.scratch_path(spark, "tables", "delivered_costs")
+    return restatements.follow_deliveries(spark, store, _items(spark, data_dir), FIRST_DELIVERY_BATCH)
+
+
 def append_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the default 16-day window into the stored daily coverage table without clearing it."""
     items, enrolled = _items(spark, data_dir), _enrolled(spark, data_dir)

@@ -1,4 +1,4 @@
-"""What commitments could save: simulated savings plans, and idle reservations that missed on-demand usage."""
+"""What other ways to buy could save: simulated savings plans, idle reservations that missed on-demand usage, Spot prices."""
 
 from __future__ import annotations
 
@@ -136,3 +136,30 @@ def unused_commitment_matches(items: DataFrame) -> DataFrame:
         "covered_hours",
         (F.col("u.lineitem_unblendedcost") * F.col("covered_hours") / F.col("u.hours")).alias("avoidable_cost"),
     )
+
+
+def estimate_spot_savings(items: DataFrame) -> DataFrame:
+    """On-demand instance usage priced at the Spot price last paid before it, per tenant, region and instance type.
+
+    Any tenant's Spot usage sets the price of its region, instance type and
+    operating system. Prices are looked up once per moment at which usage of such
+    a kind starts, so what has to be put in order does not grow with the tenants.
+    """
+    kind = ["product_region", "instance_type", "product_operatingsystem"]
+    hours, cost = F.col("lineitem_usageamount"), F.col("lineitem_unblendedcost")
+    spot = (coverage_dashboard() == "Spot") & (F.col("lineitem_lineitemtype") == "Usage")
+    used = items.where((F.col("lineitem_productcode") == "AmazonEC2") & (hours > 0)).withColumns(
+        {"instance_type": instance_type(), "start": F.col("lineitem_usagestartdate"), "spot_price": F.when(spot, cost / hours)}
+    )
+    demand = used.where(is_on_demand()).groupBy("modelid", *kind, "start").agg(F.sum(hours).alias("hours"), F.sum(cost).alias("cost"))
+    moments = used.where(is_on_demand() | spot).groupBy(*kind, "start").agg(F.max("spot_price").alias("spot_price"))
+    so_far = Window.partitionBy(*kind).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    prices = moments.withColumn("spot_price", F.last("spot_price", ignorenulls=True).over(so_far)).where("spot_price IS NOT NULL")
+    priced = F.col("spot_price").isNotNull()
+    totals = demand.join(prices, [*kind, "start"], "left").groupBy("modelid", "product_region", "instance_type").agg(
+        F.sum("hours").alias("on_demand_hours"),
+        F.sum("cost").alias("on_demand_cost"),
+        F.sum(F.when(priced, F.col("cost")).otherwise(0.0)).alias("priced_cost"),
+        F.sum(F.when(priced, F.col("hours") * F.col("spot_price")).otherwise(0.0)).alias("spot_cost"),
+    )
+    return totals.withColumn("savings", F.col("priced_cost") - F.col("spot_cost"))

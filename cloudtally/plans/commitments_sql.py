@@ -57,3 +57,20 @@ SELECT i.modelid, i.yearmonth AS idle_yearmonth, i.identity_lineitemid AS idle_l
 FROM idle i JOIN demand d USING (modelid, product_region, product_operatingsystem, instance_type, month)
 WHERE least(i.upto, d.upto) - greatest(i.since, d.since) > 0.000001
 """
+
+SPOT_SAVINGS_ESTIMATE = f"""
+WITH used AS (
+  SELECT modelid, product_region, product_operatingsystem, string_split(lineitem_usagetype, ':')[2] AS instance_type,
+    lineitem_usagestartdate AS start, lineitem_usageamount AS hours, lineitem_unblendedcost AS cost, lineitem_lineitemtype AS charge_type,
+    {_COVERAGE} AS coverage
+  FROM cur_line_items WHERE lineitem_productcode = 'AmazonEC2' AND lineitem_usageamount > 0),
+prices AS (
+  SELECT product_region, product_operatingsystem, instance_type, start, max(cost / hours) AS price
+  FROM used WHERE coverage = 'Spot' AND charge_type = 'Usage' GROUP BY ALL)
+SELECT u.modelid, u.product_region, u.instance_type, sum(hours) AS on_demand_hours, sum(cost) AS on_demand_cost,
+  coalesce(sum(cost) FILTER (price IS NOT NULL), 0) AS priced_cost, coalesce(sum(hours * price), 0) AS spot_cost,
+  priced_cost - spot_cost AS savings
+FROM used u ASOF LEFT JOIN prices p ON u.product_region = p.product_region AND u.product_operatingsystem = p.product_operatingsystem
+  AND u.instance_type = p.instance_type AND u.start >= p.start
+WHERE coverage = 'On Demand' GROUP BY ALL
+"""

@@ -108,3 +108,19 @@ def test_runs_equal_a_minute_by_minute_loop(spark):
             ended = end
     got = usage.resource_run_periods(line_items(spark, rows + rows[:9] + odd)).collect()
     assert {(r.lineitem_resourceid, r.run_start, round(r.run_hours, 9), r.pause_hours and round(r.pause_hours, 9)) for r in got} == want
+
+
+def test_spot_price_is_the_last_one_paid_before(spark):
+    def used(hour, cost, hours=1.0, **more):
+        start = dt.datetime(2025, 5, 14, hour)
+        return ON_DEMAND | {"lineitem_usagestartdate": start, "lineitem_unblendedcost": cost, "lineitem_usageamount": hours} | more
+
+    spot = {"lineitem_usagetype": "SpotUsage:m5.large", "lineitem_operation": "RunInstances:SV001", "modelid": "t2"}
+    items = line_items(spark, [
+        used(1, 8.0),  # before any Spot price
+        used(2, 2.0, 2.0, **spot), used(2, 3.0, **spot),  # the highest price of a moment counts
+        used(2, 10.0, 2.0), used(5, 5.0),
+        used(6, 1.0, **spot), used(7, 5.0, product_operatingsystem=None), used(7, 5.0, 0.0),
+    ])
+    got = [tuple(r) for r in commitments.estimate_spot_savings(items).collect()]
+    assert got == [("t1", "r1", "m5.large", 5.0, 28.0, 15.0, 9.0, 6.0)]
