@@ -7,11 +7,12 @@ Documents that share most shingles get fingerprints that differ in few bits.
 Fingerprints within ``max_bits`` differing bits are found with an inverted
 index over bytes at their positions. ``d`` differing bits touch at most ``d``
 of the eight bytes, so a pair must share at least ``8 - d`` positional bytes.
-The index key is that guaranteed minimum: every choice of ``8 - d`` positions
-with their bytes. A posting list then holds only fingerprints that differ in
-the ``d`` remaining bytes, so it can never hold more than ``256 ** d`` of them,
-however many documents there are. Within a list, shared bytes are tallied for
-each pair, and pairs that reach the minimum are verified bit by bit.
+The index keys hold one byte less than that: a choice of positions with their
+bytes, chosen so that every guaranteed minimum contains a key. For two bits that
+takes 11 keys of five bytes. Within a posting list the shared bytes are tallied
+for each pair, pairs below the minimum are dropped, and the rest are verified
+bit by bit. A list never holds more than ``256 ** (d + 1)`` fingerprints, however
+many documents there are.
 
 Only distinct fingerprints enter the index, so exact copies cost nothing, and
 each task passes on a spanning set of links instead of all pairs of a group.
@@ -107,10 +108,21 @@ def close_pairs(lists: np.ndarray, values: np.ndarray, max_bits: int) -> np.ndar
     return root
 
 
+def key_positions(max_bits: int) -> list[tuple[int, ...]]:
+    """Positions of the index keys: whichever ``max_bits`` bytes differ, some key has none of them."""
+    missing, keys = set(combinations(range(BYTES), max_bits)), []
+    while missing:
+        # The positions left out next are those that settle most of the open cases.
+        out = max(combinations(range(BYTES), max_bits + 1), key=lambda left: len(missing.intersection(combinations(left, max_bits))))
+        missing.difference_update(combinations(out, max_bits))
+        keys.append(tuple(i for i in range(BYTES) if i not in out))
+    return keys
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints within ``max_bits`` differing bits of each other."""
     postings = []
-    for number, kept in enumerate(combinations(range(BYTES), BYTES - max_bits)):
+    for number, kept in enumerate(key_positions(max_bits)):
         mask = int.from_bytes(bytes(255 if i in kept else 0 for i in range(BYTES)), "little", signed=True)
         postings.append(F.struct(F.lit(number).cast("byte").alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bytes")))
     index = distinct.select("fingerprint", F.explode(F.array(*postings)).alias("key")).select("key.positions", "key.bytes", "fingerprint")

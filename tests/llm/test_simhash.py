@@ -1,6 +1,7 @@
 """Near-duplicates by SimHash against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -47,6 +48,22 @@ def test_groups_match_all_pairs(spark):
     assert kept == set(got.values())
 
 
+def test_every_choice_of_differing_bytes_leaves_a_key_whole():
+    for bits in (0, 1, 2, 3):
+        keys = simhash.key_positions(bits)
+        assert all(len(key) == 7 - bits for key in keys)
+        assert all(any(not set(differing) & set(key) for key in keys) for differing in combinations(range(8), bits))
+    assert len(simhash.key_positions(2)) == 11
+
+
+def test_pairs_that_share_a_key_but_too_few_bytes_are_not_linked():
+    key = simhash.key_positions(2)[0]
+    apart = sum(1 << 8 * i for i in range(8) if i not in key)  # one bit in each of three bytes
+    values = np.array([0, apart, apart & -apart], dtype=np.uint64)
+    assert simhash.close_pairs(np.zeros(3, dtype=int), values, 2).tolist() == [0, 0, 0]
+    assert simhash.close_pairs(np.zeros(2, dtype=int), values[:2], 2).tolist() == [0, 1]
+
+
 def test_index_links_a_dense_group_without_losing_any(spark):
     rng = random.Random(7)
     base = [rng.getrandbits(64) for _ in range(20)]
