@@ -611,9 +611,9 @@ def purge_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the default month window from the stored monthly summary, for all tenants."""
-    table = _new_table(spark, "monthly_summary", tables.stored_monthly_summary(spark, data_dir))
+    table = _new_table(spark, "monthly_summary", tables.stored_monthly_summary(spark, data_dir), by_tenant=False)
     refresh.purge_months(spark, table, today=TODAY)
-    return spark.table(table)
+    return spark.table(table).select(*schemas.MONTHLY_SUMMARY.fieldNames())
 
 
 # ---------------------------------------------------------------- streaming

@@ -54,3 +54,9 @@ def test_append_days(spark, folder):
     held = jobs.append_daily_coverage(spark, folder)
     assert counts(held, "lineitem_usagedate") == {"2025-04-30": 12, "2025-05-01": 12, "2025-06-01": 24}
     assert held.columns == schemas.DAILY_COVERAGE.fieldNames() and len(folders(held)) == 3
+
+
+def test_purge_months(spark, folder):
+    left = jobs.purge_monthly_partitions(spark, folder)
+    assert counts(left, "yearmonth") == {"202504": 12}
+    assert left.columns == schemas.MONTHLY_SUMMARY.fieldNames() and len(folders(left)) == 1
