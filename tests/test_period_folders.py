@@ -60,3 +60,9 @@ def test_purge_months(spark, folder):
     left = jobs.purge_monthly_partitions(spark, folder)
     assert counts(left, "yearmonth") == {"202504": 12}
     assert left.columns == schemas.MONTHLY_SUMMARY.fieldNames() and len(folders(left)) == 1
+
+
+def test_append_month(spark, folder):
+    held = jobs.append_monthly_summary(spark, folder)
+    assert counts(held, "yearmonth") == {"202504": 14, "202505": 12, "202506": 12}
+    assert held.columns == schemas.MONTHLY_SUMMARY.fieldNames() and len(folders(held)) == 3
