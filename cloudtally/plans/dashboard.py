@@ -48,8 +48,9 @@ def cost_over_time(rows: DataFrame, interval: str = "week") -> DataFrame:
 def breakdowns(rows: DataFrame) -> DataFrame:
     """Every stacked chart at once: cost per billing account, interval, period, kind of breakdown and its value.
 
-    Rows are summed per day first, so repeating them for each breakdown, and
-    the daily sums for each interval, works on few rows.
+    Rows are summed per day first, so repeating them for each breakdown works on
+    few rows. The daily sums of a value, no more than there are days, are then
+    brought together once, and its intervals are summed in place.
     """
     kinds = {
         "coverage": coverage_dashboard(),
@@ -66,6 +67,7 @@ def breakdowns(rows: DataFrame) -> DataFrame:
     daily = breakdown(rows, [account, ("day", usage_day()), *kinds.items()])
     split = daily.withColumn("part", F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in kinds])))
     days = breakdown(split, [account, ("day", F.col("day")), ("breakdown", F.col("part.kind")), ("value", F.col("part.value"))], sums)
+    days = days.repartition("modelid", "bill_payeraccountid", "breakdown", "value")
     day = F.col("day")
     intervals = {"day": day, "week": week_end(day), "month": month_start(day)}
     spread = days.withColumn("at", F.explode(F.array(*[F.struct(F.lit(k).alias("interval"), v.alias("period")) for k, v in intervals.items()])))

@@ -60,3 +60,10 @@ def test_rollup_table_reads_prune_partitions(spark):
     df = spark.table(name).where("yearmonth = '202505' AND modelid IN ('mh0000000001')")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(yearmonth" in plan and "(yearmonth" in plan
+
+
+def test_breakdowns_shuffle_daily_sums_only(spark):
+    """Sums are repeated for day, week and month after the last shuffle, not before it."""
+    plan = _plan(jobs.dashboard_breakdowns(spark, data_dir("sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert shuffles and not any("interval#" in line for line in shuffles)
