@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 def test_lists_every_job(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
-    assert len(job_names()) == 77
+    assert len(job_names()) == 87
     assert "daily_cost_by_coverage" in out and "refresh_daily_coverage" in out
 
 
