@@ -1,20 +1,17 @@
 """Score every document with a language model learned from most of the corpus.
 
-A word's unigram probability is corrected by its context. Words fall into
-classes by their form: short words by their letters, longer ones by their
-ending. A probabilistic suffix tree over these classes knows which classes
-follow which, so it notices a text's language and the usual order of words,
-also around words it has never seen. A word then has the probability
-``unigram * tree(class after context) / tree(class without context)``.
+A word's unigram probability is corrected by its context. A probabilistic
+suffix tree over the words knows which words follow which. A word then has the
+probability that the longest context in the tree gives it.
 
 Counts are gathered over the whole training part, and each task adds up its
-own first. Frequent words, of which there can't be many, are then sent to all
-tasks; the counts of rare words meet the documents' rare words in a join.
+own first. Frequent words and branches of the tree, of which there can't be
+many, are then sent to all tasks; those that are rare meet the documents' in a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +19,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloudtally.llm.bit_table import build_table, in_table
 from cloudtally.llm.corpus import read, stored
-from cloudtally.llm.suffix_model import BEFORE, END, SuffixModel, gram_codes
+from cloudtally.llm.word_tree import LEAST_BRANCH, TABLE_BITS, branch, contexts, fit_tree
 
-# Classes that a context looks back.
+# The token that ends a text. No word can be equal to it.
+END = b"\n"
+# Words that a context looks back.
 DEPTH = 2
-# Least shares of the training text with which contexts enter the tree, and words are sent to all tasks. There
-# can be no more than 100,000 such contexts of each length, and a million such words.
-FREQUENT_CONTEXT, FREQUENT_WORD = 1e-5, 1e-6
+# Least share of the training text with which words and branches are sent to all tasks. There can be no more than
+# a million such words.
+FREQUENT_WORD = 1e-6
 # One of so many documents is held out, by a checksum of its id.
 FOLDS, HELD_OUT = 5, 1
 # Characters and distinct counts that a task works on at once.
 CHARACTERS_AT_ONCE = 4_000_000
 COUNTS_AT_ONCE = 4_000_000
 
-# The bytes that stand for word classes: all but the two with a meaning of their own in the tree.
-_CLASSES = np.array([b for b in range(256) if b not in BEFORE + END], dtype=np.uint8)
-
 
 def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == HELD_OUT
@@ -54,18 +51,14 @@ def word_hashes(texts: list[list[bytes]]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for t in texts for w in (*t, END)), dtype=np.uint64)
 
 
-def word_classes(texts: list[list[bytes]]) -> list[bytes]:
-    """Each text as one byte per word. Words of up to three bytes count whole, longer ones by their last two."""
-    words = [w for t in texts for w in t]
-    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-    letters = np.frombuffer(b"  " + b"".join(words), dtype=np.uint8).astype(np.int64)
-    ends = np.cumsum(sizes) + 1
-    form = letters[ends] + 256 * np.minimum(sizes, 4)
-    form = form * 256 + np.where(sizes > 1, letters[ends - 1], 0)
-    form = form * 256 + np.where(sizes == 3, letters[ends - 2], 0)
-    classes = _CLASSES[((form * 2654435761) >> 16) % len(_CLASSES)].tobytes()
-    cuts = np.cumsum([0, *map(len, texts)]).tolist()
-    return [classes[a:b] for a, b in zip(cuts, cuts[1:])]
+def text_sizes(texts: list[list[bytes]]) -> np.ndarray:
+    """Tokens of each text, its end included."""
+    return np.array([len(t) + 1 for t in texts], dtype=np.int64)
+
+
+def short_codes(hashes: np.ndarray) -> np.ndarray:
+    """The codes of words in the tree."""
+    return (hashes >> np.uint64(32)).astype(np.int64)
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -84,52 +77,81 @@ def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, np.bincount(place, weights=np.concatenate([c for _, c in parts]), minlength=len(keys)).astype(np.int64)
 
 
-def corpus_counts(texts: DataFrame) -> DataFrame:
-    """``kind, code, n``: counts of class sequences (``c``) and of words (``w``) over all texts."""
+def count_codes(texts: DataFrame, find: Callable[[list[list[bytes]]], dict[str, np.ndarray]]) -> DataFrame:
+    """``kind, code, n``: how often ``find`` gives each code of a kind over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {"c": [], "w": []}
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
         def give(kind: str) -> Iterator[pa.RecordBatch]:
-            codes, counts = add_up(held[kind])
-            held[kind] = []
+            codes, counts = add_up(held.pop(kind))
             for i in range(0, len(codes), 500_000):
                 columns = codes[i : i + 500_000], counts[i : i + 500_000]
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(columns[0])), *map(pa.array, columns)], ["kind", "code", "n"])
 
         for _, words in portions(batches):
-            found = {"c": gram_codes(word_classes(words), DEPTH), "w": word_hashes(words).view(np.int64)}
-            for kind, codes in found.items():
-                held[kind] = [add_up([*held[kind], np.unique(codes, return_counts=True)])]
-                if len(held[kind][0][0]) > COUNTS_AT_ONCE:
+            for kind, codes in find(words).items():
+                held.setdefault(kind, []).append(np.unique(codes, return_counts=True))
+                if sum(len(k) for k, _ in held[kind]) > COUNTS_AT_ONCE:
                     yield from give(kind)
-        for kind, parts in held.items():
-            if parts:
-                yield from give(kind)
+        for kind in list(held):
+            yield from give(kind)
 
     counted = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "kind string, code long, n long")
-    return stored(counted.groupBy("kind", "code").agg(F.sum("n").alias("n")), "counts")
-
-
-def fit_trees(counts: DataFrame) -> tuple[SuffixModel, SuffixModel]:
-    """The suffix tree of all contexts that are frequent enough, and one without contexts."""
-    lengths = F.explode(F.array(*[F.lit(d) for d in range(DEPTH + 1)]))
-    grams = (
-        counts.where("kind = 'c'")
-        .select(lengths.alias("length"), "code", "n")
-        .select("length", F.expr("code & (shiftleft(1L, 8 * (length + 1)) - 1)").alias("gram"), "n")
-        .groupBy("length", "gram")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("gram", 8))
-    )
-    contexts = grams.groupBy("length", "context").agg(F.sum("n").alias("all"))
-    symbols = counts.where("kind = 'c'").agg(F.sum("n")).first()[0] or 0
-    found = grams.join(contexts.where(F.col("all") >= FREQUENT_CONTEXT * symbols), ["length", "context"]).select("length", "gram", "n").toArrow()
-    length, gram, n = (found[c].to_numpy() for c in ("length", "gram", "n"))
-    order = np.argsort(gram, kind="stable")
-    length, gram, n = length[order], gram[order], n[order]
-    grams, times = [gram[length == d] for d in range(DEPTH + 1)], [n[length == d] for d in range(DEPTH + 1)]
-    return SuffixModel(DEPTH, grams, times), SuffixModel(0, grams[:1], times[:1])
+    return counted.groupBy("kind", "code").agg(F.sum("n").alias("n"))
+
+
+def words_and_pairs(texts: list[list[bytes]]) -> dict[str, np.ndarray]:
+    hashes = word_hashes(texts)
+    words = short_codes(hashes)
+    return {"word": hashes.view(np.int64), "branch": branch(next(contexts(words, text_sizes(texts), 1)), words)}
+
+
+def branches_of(length: int, table: np.ndarray) -> Callable[[list[list[bytes]]], dict[str, np.ndarray]]:
+    """Finds the words that follow contexts of one length, if the bit table has the context."""
+
+    def find(texts: list[list[bytes]]) -> dict[str, np.ndarray]:
+        words = short_codes(word_hashes(texts))
+        *_, before = contexts(words, text_sizes(texts), length)
+        there = in_table(table, branch(before, 0).view(np.uint64))
+        return {"branch": branch(before[there], words[there])}
+
+    return find
+
+
+def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Word counts (``code, n``), the suffix tree (``code, value, n``), and the numbers of all and of distinct tokens."""
+    # Most pairs are too rare for the tree, so they are not kept.
+    counts = stored(count_codes(texts, words_and_pairs).where((F.col("kind") == "word") | (F.col("n") >= LEAST_BRANCH)), "counts")
+    words = counts.where("kind = 'word'").select("code", "n")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    share = F.sum(F.col("n") + F.lit(0.5)) / F.lit(total + 0.5 * (distinct + 1))
+    single = words.groupBy(F.shiftrightunsigned("code", 32).alias("word")).agg(F.sum("n").alias("n"), share.alias("p"))
+
+    def count_branches(length: int, table: np.ndarray) -> DataFrame:
+        found = counts if length == 1 else count_codes(texts, branches_of(length, table))
+        return found.where("kind = 'branch'").select("code", "n")
+
+    return words, stored(fit_tree(single, count_branches, DEPTH), "tree"), total, distinct
+
+
+def frequent_values(rows: DataFrame, least: float, value: Column) -> tuple[np.ndarray, np.ndarray]:
+    """Codes that occur at least so often, in order, and their values."""
+    found = rows.where(F.col("n") >= least).select("code", value.alias("value")).toArrow()
+    codes = found["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], found["value"].to_numpy()[order]
+
+
+def find_codes(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each code among the known ones, and whether it is there."""
+    place = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+    return place, known[place] == codes if len(known) else np.zeros(len(codes), dtype=bool)
+
+
+def lists(owner: np.ndarray, codes: np.ndarray, rows: int) -> pa.ListArray:
+    """The codes of each row; ``owner`` is in order."""
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32), pa.array(codes.view(np.int64)))
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -140,32 +162,36 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     scored, and counted in training, one by one. Without training texts all
     words are equally likely. Other columns are ignored.
     """
-    counts = corpus_counts(docs.where(training))
-    tree, flat = fit_trees(counts)
-    words = counts.where("kind = 'w'").select("code", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("n") >= FREQUENT_WORD * total).toArrow()
-    order = np.argsort(frequent["code"].to_numpy().view(np.uint64))
-    known = frequent["code"].to_numpy().view(np.uint64)[order]
-    known_logs = np.log10(frequent["n"].to_numpy()[order] + 0.5)
+    words, tree, total, distinct = learn(docs.where(training))
+    known, known_logs = frequent_values(words, FREQUENT_WORD * total, F.log10(F.col("n") + F.lit(0.5)))
+    branches, branch_values = frequent_values(tree, FREQUENT_WORD * total, F.col("value"))
+    table = build_table(tree.select(F.col("code").alias("hash")), TABLE_BITS)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in portions(batches):
-            sizes = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-            hashes = word_hashes(texts)
+            sizes, hashes = text_sizes(texts), word_hashes(texts)
             owner = np.repeat(np.arange(len(texts)), sizes)
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            hit = known[place] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
+            place, hit = find_codes(known, hashes)
             logs = np.bincount(owner[hit], weights=known_logs[place[hit]], minlength=len(texts)).astype(np.float64)
             hits = np.bincount(owner[hit], minlength=len(texts))
-            rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes - hits)]).astype(np.int32), pa.array(hashes[~hit].view(np.int64)))
-            classes = word_classes(texts)
-            gain = tree.score(classes) - flat.score(classes)
-            values = [part.column(0), *map(pa.array, (sizes, hits, logs, gain)), rare]
-            yield pa.RecordBatch.from_arrays(values, ["doc_id", "n_tokens", "hits", "logs", "gain", "rare"])
+            rare = lists(owner[~hit], hashes[~hit], len(texts))
+            gain, left = np.zeros(len(texts)), []
+            short = short_codes(hashes)
+            for before in contexts(short, sizes, DEPTH):
+                there = np.flatnonzero(in_table(table, branch(before, 0).view(np.uint64)))
+                for codes in (branch(before[there], 0), branch(before[there], short[there])):
+                    maybe = in_table(table, codes.view(np.uint64))
+                    codes, whose = codes[maybe].view(np.uint64), owner[there[maybe]]
+                    place, hit = find_codes(branches, codes)
+                    gain += np.bincount(whose[hit], weights=branch_values[place[hit]], minlength=len(texts))
+                    left.append((whose[~hit], codes[~hit]))
+            whose, codes = (np.concatenate(c) for c in zip(*left))
+            order = np.argsort(whose, kind="stable")
+            values = [part.column(0), *map(pa.array, (sizes, hits, logs, gain)), rare, lists(whose[order], codes[order], len(texts))]
+            yield pa.RecordBatch.from_arrays(values, ["doc_id", "n_tokens", "hits", "logs", "gain", "rare", "branches"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, n_tokens long, hits long, logs double, gain double, rare array<long>"
+    schema = f"doc_id {kind}, n_tokens long, hits long, logs double, gain double, rare array<long>, branches array<long>"
     looked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(look, schema)
     looked = stored(looked.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
@@ -174,15 +200,17 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         .groupBy("row")
         .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("rare_logs"))
     )
+    rare_branches = tree.where(F.col("n") < FREQUENT_WORD * total).select("code", "value")
+    more = looked.select("row", F.explode("branches").alias("code")).join(rare_branches, "code").groupBy("row").agg(F.sum("value").alias("more"))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     base = logs - F.col("n_tokens") * F.lit(float(np.log10(total + 0.5 * (distinct + 1))))
-    return looked.join(rare, "row", "left").select(
+    return looked.join(rare, "row", "left").join(more, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("hits") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("score"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cloudtally.llm import lm_scoring
 from cloudtally.llm.suffix_model import SuffixModel, gram_codes
+from cloudtally.llm.word_tree import branch, longer
 from tests.llm.rows import documents, odd_documents, prose
 
 
@@ -43,6 +44,36 @@ def test_context_helps_on_held_out_texts(spark):
     assert np.mean([r["score"] - r["base_score"] for r in scored]) == pytest.approx(80 * log10(2), rel=0.1)
 
 
+def test_next_word_probabilities_add_up(spark):
+    """Made-up words with the same ending, each of which mostly has one other word after it."""
+    vocabulary = [f"{a}{b}ing" for a in "bdfgklmn" for b in "aeiou"]
+    after = dict(zip(vocabulary, vocabulary[1:] + vocabulary[:1]))
+    texts = {}
+    for i in range(200):
+        draw, text = random.Random(i), [vocabulary[i % 40]]
+        while len(text) < 60:
+            text.append(after[text[-1]] if draw.random() < 0.8 else draw.choice(vocabulary))
+        texts[i] = " ".join(text)
+    _, tree, total, distinct = lm_scoring.learn(documents(spark, texts))
+    values = {r["code"]: r["value"] for r in tree.collect()}
+    times = Counter(w for t in texts.values() for w in (*t.encode().split(), lm_scoring.END))
+    assert (sum(times.values()), len(times)) == (total, distinct)
+    codes = lm_scoring.short_codes(lm_scoring.word_hashes([[w.encode() for w in vocabulary]]))  # the end is last
+    share = np.array([times[w.encode()] for w in vocabulary] + [times[lm_scoring.END], 0]) + 0.5
+    share /= total + 0.5 * (distinct + 1)
+
+    def add_context(shares, context):
+        """The shares of all words, and of unseen ones, after a context; unchanged if it is not in the tree."""
+        own = values.get(int(branch(context, 0)), 0)
+        return shares * 10 ** (own + np.array([values.get(int(branch(context, w)), 0) for w in codes] + [0]))
+
+    for k in range(40):
+        one = add_context(share, codes[k])
+        assert one.sum() == pytest.approx(1)
+        assert one[(k + 1) % 40] == pytest.approx(0.8, abs=0.1)
+        assert add_context(one, longer(codes[k - 1], codes[k])).sum() == pytest.approx(1)
+
+
 def test_tree_probabilities_add_up():
     texts = [bytes(random.Random(i).choices(b"abc", k=50)) for i in range(40)]
     codes, times = np.unique(gram_codes(texts, 2), return_counts=True)
